@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtext.functions import days_between
-from tabtext.operators.cleaning import observe_null_profile
+from tabtext.operators.profiling import null_profile
+from tabtext.operators.merge import merge_latest
 from tabtext.plans.campaign_frames import (
     LABEL_VALUES,
     OPEN_COLUMNS,
@@ -150,14 +151,17 @@ def cleaned_campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_clean_job(raw: DataFrame, output: str) -> CleanResult:
-    """Clean `raw` and write the result as Parquet at `output`, replacing earlier output.
+    """Clean `raw`, write it as Parquet at `output` (replacing earlier output), profile NULLs.
 
-    The NULL profile of the parsed table is observed on the same pass as the write, so
-    the job reads its input once.
+    The NULL profile of the parsed table is a separate single-row aggregation: it
+    reads the raw columns once more but keeps the write a plain narrow scan-to-file
+    stage. (Observed metrics would save that pass, but in this Spark version they
+    leave the session unable to serialize later ML tasks.)
     """
-    parsed, observation = observe_null_profile(parse_campaigns(raw))
+    parsed = parse_campaigns(raw)
     write_parquet(clean_parsed(parsed), output)
-    return CleanResult(output, dict(observation.get))
+    profile = null_profile(parsed.select(*RAW_COLUMNS)).first()
+    return CleanResult(output, profile.asDict() if profile is not None else {})
 
 
 def clean_campaigns(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,3 +286,53 @@ def validate_cleaned_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     written = clean_campaigns(spark, folder)
     return validate_cleaned(written)
 
+
+
+def latest_snapshot_candidates(raw: DataFrame) -> DataFrame:
+    """Labelled rows cleaned, with the ranking that picks a campaign's latest snapshot.
+
+    Ranking: parsed state_changed_at, then parsed backers_count, then the 14 raw values
+    in column order compared as text; NULL is lowest everywhere.
+    """
+    parsed = parse_campaigns(raw.select(*RAW_COLUMNS, F.struct(*RAW_COLUMNS).alias("_raw")))
+    parsed = parsed.select(*RAW_COLUMNS, "_raw", F.col("state_changed_at").alias("_changed"),
+                           F.col("backers_count").alias("_backers"))
+    cleaned = clean_parsed(parsed)
+    return cleaned.select(
+        "project_id", F.col("_changed").alias("state_changed_at"), *[c for c in cleaned.columns if c not in ("project_id", "_raw", "_changed", "_backers")],
+        "_backers", "_raw",
+    )
+
+
+UPSERT_RANKING = ("state_changed_at", "_backers", "_raw")
+UPSERT_COLUMNS = (
+    "project_id", "state_changed_at", "goal", "final_status", "country2", "currency2",
+    "days_campaign", "hours_prep", "text",
+)
+
+
+def upsert_latest_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the labelled export into a table holding each campaign's latest snapshot.
+
+    New campaigns are inserted and older snapshots replaced; merging the same export
+    again leaves the table as it was.
+    """
+    table = job_folder(spark, "upsert_latest_campaigns", folder) + "/latest"
+    version = merge_latest(spark, table, latest_snapshot_candidates(campaigns(spark, folder)), "project_id", UPSERT_RANKING)
+    return spark.read.parquet(version).select(*UPSERT_COLUMNS)
+
+# Reference SQL: latest labelled snapshot per campaign, cleaned.
+UPSERT_LATEST_CAMPAIGNS_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY
+           {LENIENT.format(c='state_changed_at')} DESC NULLS LAST,
+           {LENIENT.format(c='backers_count')} DESC NULLS LAST,
+           {", ".join(f'"{c}" DESC NULLS LAST' for c in RAW_COLUMNS)}) AS pick
+  FROM campaigns
+  WHERE {LENIENT.format(c='final_status')} IN (0, 1)),
+latest AS (SELECT * EXCLUDE (pick) FROM ranked WHERE pick = 1)
+SELECT c.project_id, {LENIENT.format(c='l.state_changed_at')} AS state_changed_at,
+       c.goal, c.final_status, c.country2, c.currency2, c.days_campaign, c.hours_prep, c.text
+FROM ({CLEANED_CAMPAIGNS_SQL.replace("FROM campaigns", "FROM latest")}) c
+JOIN latest l USING (project_id)
+"""

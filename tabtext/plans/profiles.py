@@ -87,8 +87,8 @@ SUSPECT_COUNTRY_CURRENCIES_SQL = _ranked_sql(
 
 # Reference SQL: count, mean, sample deviation and range of three parsed columns.
 CAMPAIGN_NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
-    f"""SELECT '{c}' AS column_name, count({c}) AS n, round(avg({c}), 6) AS mean,
-       round(stddev_samp({c}), 6) AS stddev, min({c}) AS min, max({c}) AS max
+    f"""SELECT '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean,
+       stddev_samp({c}) AS stddev, min({c}) AS min, max({c}) AS max
 FROM ({PARSED_CAMPAIGNS_SQL}) p"""
     for c in ("goal", "backers_count", "final_status")
 )

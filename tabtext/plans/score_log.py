@@ -51,10 +51,10 @@ a AS (SELECT model_version,
               + (count(*) OVER (PARTITION BY model_version, probability) - 1) / 2.0 AS rk
             FROM s) r GROUP BY model_version)
 SELECT f.model_version, n, tp, fp, tn, fn,
-       round(CASE WHEN n = 0 THEN 0 ELSE
+       CASE WHEN n = 0 THEN 0 ELSE
          ((CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END) * (tp + fn)
-        + (CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END) * (tn + fp)) / n END, 6) AS f1,
-       round(a.auc, 6) AS auc
+        + (CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END) * (tn + fp)) / n END AS f1,
+       a.auc AS auc
 FROM f JOIN a USING (model_version)
 """
 
@@ -74,9 +74,9 @@ WEIGHTED_F1_BY_MODEL_SQL = (
 ROC_AUC_BY_MODEL_SQL = _USED + """
 SELECT model_version, CAST(sum(final_status) AS BIGINT) AS n_pos,
        CAST(sum(1 - final_status) AS BIGINT) AS n_neg,
-       round(CASE WHEN sum(final_status) = 0 OR sum(1 - final_status) = 0 THEN NULL ELSE
+       CASE WHEN sum(final_status) = 0 OR sum(1 - final_status) = 0 THEN NULL ELSE
         (sum(rk) FILTER (WHERE final_status = 1) - sum(final_status) * (sum(final_status) + 1) / 2.0)
-          / (sum(final_status) * sum(1 - final_status)) END, 6) AS auc
+          / (sum(final_status) * sum(1 - final_status)) END AS auc
 FROM (SELECT model_version, final_status,
         rank() OVER (PARTITION BY model_version ORDER BY probability)
         + (count(*) OVER (PARTITION BY model_version, probability) - 1) / 2.0 AS rk
@@ -93,8 +93,8 @@ FROM s GROUP BY 1, 2, 3
 # Reference SQL: predicted and observed success per version and tenth of probability.
 SCORE_CALIBRATION_BINS_SQL = _USED + """
 SELECT model_version, CAST(least(floor(round(probability * 1000) / 100), 9) AS INTEGER) AS bin,
-       count(*) AS n, round(avg(probability), 6) AS mean_probability,
-       round(avg(final_status), 6) AS observed_rate
+       count(*) AS n, avg(probability) AS mean_probability,
+       avg(final_status) AS observed_rate
 FROM s GROUP BY 1, 2
 """
 

@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, OneHotEncoderModel, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabtext.operators.features import assembler, category_stages, text_stages
@@ -154,22 +154,21 @@ def score_frame(model: PipelineModel, open_rows: DataFrame) -> DataFrame:
 def score_open_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """Clean unlabelled campaigns like the training rows and score them with the saved model.
 
-    The counts of rows in, scored and left out are observed during the write and saved
-    next to the scores.
+    The numbers of rows in, scored and left out (NULL or unseen category) are saved
+    next to the scores; both counts come from Parquet metadata, not from a rescan.
     """
     model = saved_campaign_model(spark, folder)
-    open_rows = clean_campaigns_frame(read_table(spark, folder, "campaigns_open"), labelled=False)
-    seen_in, seen_out = Observation("rows_in"), Observation("rows_scored")
-    counted = open_rows.observe(seen_in, F.count(F.lit(1)).alias("n"))
-    scores = score_frame(model, counted).observe(seen_out, F.count(F.lit(1)).alias("n"))
+    raw = read_table(spark, folder, "campaigns_open")
+    open_rows = clean_campaigns_frame(raw, labelled=False)
     out = job_folder(spark, "score_open_campaigns", folder)
-    write_parquet(scores, out + "/scores")
-    n_in, n_out = seen_in.get["n"], seen_out.get["n"]
+    write_parquet(score_frame(model, open_rows), out + "/scores")
+    scores = spark.read.parquet(out + "/scores")
+    n_in, n_out = raw.count(), scores.count()
     report = spark.createDataFrame(
         [(n_in, n_out, n_in - n_out)], "rows_in long, rows_scored long, rows_left_out long"
     )
     write_parquet(report, out + "/report")
-    return spark.read.parquet(out + "/scores")
+    return scores
 
 
 def fit_campaign_logistic(spark: SparkSession, folder: str) -> DataFrame:
