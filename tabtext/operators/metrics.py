@@ -84,6 +84,18 @@ def _auc_from_buckets(buckets: DataFrame, group_cols: Sequence[str], within: str
     )
 
 
+def _exact_auc_from_counts(per_score: DataFrame, score: str, g: list[str], buckets: int) -> DataFrame:
+    per_score = per_score.withColumn("_b", F.floor(F.col(score) * F.lit(float(buckets))))
+    inner = Window.partitionBy(*g, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bucket_all = Window.partitionBy(*g, "_b")
+    pos_above = F.sum("_pos").over(bucket_all) - F.sum("_pos").over(inner)
+    scored = per_score.withColumn("_within", F.col("_neg") * (pos_above + 0.5 * F.col("_pos")))
+    per_bucket = scored.groupBy(*g, "_b").agg(
+        F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"), F.sum("_within").alias("_within")
+    )
+    return _auc_from_buckets(per_bucket, g, "_within")
+
+
 def exact_auc(
     df: DataFrame, label: str, score: str, group_cols: Sequence[str] = (), buckets: int = 1024
 ) -> DataFrame:
@@ -95,17 +107,7 @@ def exact_auc(
     distinct scores, and pairs across buckets from a running sum over the buckets.
     """
     g = list(group_cols)
-    per_score = score_label_counts(df, label, score, g).withColumn(
-        "_b", F.floor(F.col(score) * F.lit(float(buckets)))
-    )
-    inner = Window.partitionBy(*g, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bucket_all = Window.partitionBy(*g, "_b")
-    pos_above = F.sum("_pos").over(bucket_all) - F.sum("_pos").over(inner)
-    scored = per_score.withColumn("_within", F.col("_neg") * (pos_above + 0.5 * F.col("_pos")))
-    per_bucket = scored.groupBy(*g, "_b").agg(
-        F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"), F.sum("_within").alias("_within")
-    )
-    return _auc_from_buckets(per_bucket, g, "_within")
+    return _exact_auc_from_counts(score_label_counts(df, label, score, g), score, g, buckets)
 
 
 def binned_auc(df: DataFrame, label: str, score: str, group_cols: Sequence[str] = (), levels: int = 1000) -> DataFrame:
@@ -123,11 +125,29 @@ def binned_auc(df: DataFrame, label: str, score: str, group_cols: Sequence[str]
     return _auc_from_buckets(per_level, g, None)
 
 
-def classification_report(df: DataFrame, label: str, score: str, prediction: str, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Per group: n, tp, fp, tn, fn, f1 (weighted) and auc (exact)."""
+def classification_report(
+    df: DataFrame, label: str, score: str, group_cols: Sequence[str] = (), cut: float = 0.3, buckets: int = 1024
+) -> DataFrame:
+    """Per group: n, tp, fp, tn, fn at `cut` (class 1 when score > cut), weighted f1 and exact auc.
+
+    Confusion counts and the AUC both come from one aggregate per (group, distinct
+    score), so the input is scanned and shuffled once.
+    """
     g = list(group_cols)
-    counts = confusion_counts(df, label, prediction, g).withColumn("f1", weighted_f1())
-    auc = exact_auc(df, label, score, g).select(*g, "auc")
+    per_score = score_label_counts(df, label, score, g)
+    above = F.col(score) > F.lit(cut)
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    counts = per_score.groupBy(*g).agg(
+        total(F.col("_pos") + F.col("_neg")).alias("n"),
+        total(F.when(above, F.col("_pos"))).alias("tp"),
+        total(F.when(above, F.col("_neg"))).alias("fp"),
+        total(F.when(~above, F.col("_neg"))).alias("tn"),
+        total(F.when(~above, F.col("_pos"))).alias("fn"),
+    ).withColumn("f1", weighted_f1())
+    auc = _exact_auc_from_counts(per_score, score, g, buckets).select(*g, "auc")
     if not g:
         return _join_single(counts, auc)
     return counts.join(auc, g, "left")

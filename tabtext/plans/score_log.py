@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabtext.operators.metrics import (
     binned_auc,
+    classification_report,
     confusion_counts,
     exact_auc,
     predicted_class,
@@ -122,9 +123,8 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 def evaluate_logged_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per model version: rows used, confusion counts at 0.3, weighted F1 and exact AUC."""
     used = usable_scores(logged_scores(spark, folder))
-    counts = confusion_counts(used, "final_status", "prediction", [VERSION]).withColumn("f1", weighted_f1())
-    auc = exact_auc(used, "final_status", "probability", [VERSION]).select(VERSION, "auc")
-    return counts.join(auc, VERSION, "left").select(VERSION, "n", "tp", "fp", "tn", "fn", "f1", "auc")
+    report = classification_report(used, "final_status", "probability", [VERSION], cut=CUT)
+    return report.select(VERSION, "n", "tp", "fp", "tn", "fn", "f1", "auc")
 
 
 def classify_logged_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ coefficients) and metric rows ever reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -26,6 +28,8 @@ from tabtext.operators.metrics import predicted_class
 from tabtext.operators.modeling import (
     choose_best,
     evaluate,
+    featurize,
+    fit_on_features,
     fit_with_features,
     logistic_regression,
     metric_rows,
@@ -111,16 +115,28 @@ def tune_save_campaign_model(spark: SparkSession, folder: str) -> DataFrame:
     """Grid-search penalty x vocabulary cap on a 70/30 hold-out of train, refit, save.
 
     Returns one row per setting: reg_param, vocab_size, validation_f1, chosen. The
-    refitted model's test metrics are written beside the saved model.
+    features of the refit on all of train do not depend on the chosen setting, so they
+    are fitted (with the largest cap) while the grid runs; the refit then fits only the
+    regression, on the chosen cap's slice. The refitted model's test metrics are
+    written beside the saved model.
     """
     train, test = campaign_split(spark, folder)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    table = None
     try:
         fit_part, score_part = holdout_split(train, HOLDOUT_RATIO, SEED, ROW_KEY)
-        results = tune_holdout(campaign_feature_stages(VOCABULARY_SIZE), LABEL, fit_part, score_part, len(NUMERIC_FEATURES))
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            full = pool.submit(featurize, campaign_feature_stages(VOCABULARY_SIZE), train, LABEL)
+            results = tune_holdout(
+                campaign_feature_stages(VOCABULARY_SIZE), LABEL, fit_part, score_part, len(NUMERIC_FEATURES)
+            )
+            feature_model, table, _ = full.result()
         best = choose_best(results)
-        model, _ = _fit(campaign_feature_stages(best["vocab_size"]), logistic_regression(LABEL, reg_param=best["reg_param"]), train)
+        lr = logistic_regression(LABEL, reg_param=best["reg_param"])
+        model = fit_on_features(feature_model, table, lr, best["vocab_size"], len(NUMERIC_FEATURES))
     finally:
+        if table is not None:
+            table.unpersist()
         train.unpersist()
     out = job_folder(spark, "tune_save_campaign_model", folder)
     save_model(model, out + "/model")

@@ -26,14 +26,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table_with_row_key(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table `name` plus a stable 64-bit row key in column ``_row_key``.
 
-    The key hashes the file name and the row's position inside its file, both taken
-    from Parquet's hidden ``_metadata`` columns. It does not depend on how Spark splits
-    or partitions the scan, so seeded random choices built on it (samples, splits)
-    repeat exactly whatever the cluster size. Identical copies of a row get different
-    keys, so each copy is drawn independently.
+    The key hashes the file's name and size and the row's position inside the file,
+    all taken from Parquet's hidden ``_metadata`` columns. It does not depend on how
+    Spark splits or partitions the scan, nor on where the files are stored, so seeded
+    random choices built on it (samples, splits) repeat exactly whatever the cluster
+    size. Identical copies of a row get different keys, so each copy is drawn
+    independently.
     """
     df = spark.read.parquet(table_path(folder, name))
-    key = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    meta = F.col("_metadata")
+    key = F.xxhash64(meta["file_name"], meta["file_size"], meta["row_index"])
     return df.select("*", key.alias(ROW_KEY))
 
 

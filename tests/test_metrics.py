@@ -20,8 +20,8 @@ CASE = [(1, 0.9), (0, 0.6), (1, 0.6), (1, 0.35), (0, 0.31), (0, 0.2), (1, 0.1),
 
 
 def test_worked_case(spark):
-    df = spark.createDataFrame(CASE, "y int, p double").withColumn("pred", predicted_class("p"))
-    r = classification_report(df, "y", "p", "pred").first()
+    df = spark.createDataFrame(CASE, "y int, p double")
+    r = classification_report(df, "y", "p").first()
     assert (r.tp, r.fp, r.tn, r.fn) == (3, 2, 4, 1)
     assert r.f1 == pytest.approx(0.703030, abs=1e-6)
     assert r.auc == pytest.approx(0.8125)
@@ -64,12 +64,15 @@ def test_exact_auc_and_f1_match_brute_force(spark):
             rows.append((g, y, p))
     df = spark.createDataFrame(rows, "g string, y int, p double").withColumn("pred", predicted_class("p"))
     auc = {r.g: r.auc for r in exact_auc(df, "y", "p", ["g"], buckets=16).collect()}
+    report = {r.g: r for r in classification_report(df, "y", "p", ["g"], buckets=16).collect()}
     f1 = {r.g: r.f1 for r in confusion_counts(df, "y", "pred", ["g"]).select("g", weighted_f1().alias("f1")).collect()}
     for g in ("a", "b", "c", "one_class"):
         sub = [(y, p) for gg, y, p in rows if gg == g]
         want = _brute_auc(sub)
         assert (auc[g] is None) if want is None else auc[g] == pytest.approx(want, abs=1e-12)
         assert f1[g] == pytest.approx(_brute_f1(sub), abs=1e-12)
+        assert report[g].f1 == pytest.approx(f1[g], abs=1e-12)
+        assert (report[g].auc is None) if want is None else report[g].auc == pytest.approx(want, abs=1e-12)
 
 
 def test_binned_auc_close_to_exact(spark):
