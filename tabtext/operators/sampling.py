@@ -44,15 +44,36 @@ def mark_sample(df: DataFrame, label: str | None, fractions: Mapping | float, se
     return df.withColumn(flag, stable_uniform(seed, key, salt=salt) < fraction)
 
 
-def rows_not_in(marked: DataFrame, columns: Sequence[str], flag: str) -> DataFrame:
-    """Distinct rows over `columns` that equal no row whose `flag` is true.
+def row_fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes of the whole row over `columns` (a 128-bit fingerprint).
+
+    The NULL pattern is hashed too, since Spark's row hashes skip NULL values (so that
+    (NULL, 'a') and ('a', NULL) would otherwise hash alike). Two different rows share a
+    fingerprint with probability about 2^-128 per pair.
+    """
+    nulls = F.array(*[F.col(c).isNull() for c in columns])
+    cols = [F.col(c) for c in columns]
+    return [F.xxhash64(F.lit(salt), nulls, *cols).alias(f"_fp{salt}") for salt in (1, 2)]
+
 
-    This is set difference (``EXCEPT DISTINCT``: NULLs compare equal, repeats collapse)
-    written as one grouping, so it costs a single shuffle, and copies of a frequent row
-    are combined inside each task before it.
+def distinct_except(candidates: DataFrame, exclude: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct rows of `candidates` (over `columns`) that equal no row of `exclude`.
+
+    Set difference (``EXCEPT DISTINCT``: NULLs compare equal, repeats collapse) as an
+    anti join on row fingerprints: only the candidates travel with their contents; the
+    excluded side sends 16 bytes per distinct row. Both sides are deduplicated with
+    partial aggregation first, so copies of a very common row never pile up in one task.
     """
-    grouped = marked.groupBy(*columns).agg(F.max(F.col(flag).cast("int")).alias("_hit"))
-    return grouped.where(F.col("_hit") == 0).select(*columns)
+    fp = ["_fp1", "_fp2"]
+    left = candidates.select(*columns, *row_fingerprint(columns))
+    left = left.groupBy(*fp).agg(*[F.first(c, ignorenulls=False).alias(c) for c in columns])
+    right = exclude.select(*row_fingerprint(columns)).distinct()
+    return left.join(right, fp, "left_anti").select(*columns)
+
+
+def rows_not_in(marked: DataFrame, columns: Sequence[str], flag: str) -> DataFrame:
+    """Distinct rows over `columns` that equal no row whose `flag` is true."""
+    return distinct_except(marked.where(~F.col(flag)), marked.where(F.col(flag)), columns)
 
 
 def train_test_split(

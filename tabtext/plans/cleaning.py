@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabtext.functions import days_between
 from tabtext.operators.profiling import null_profile
+from tabtext.operators.sampling import distinct_except
 from tabtext.operators.merge import merge_latest
 from tabtext.plans.campaign_frames import (
     LABEL_VALUES,
@@ -236,17 +237,12 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 def new_open_campaign_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct unlabelled rows that equal no labelled row over the 11 shared columns.
 
-    Written as one grouping over the union of both tables (NULLs group together, as
-    set difference needs), so the whole difference costs a single shuffle, and copies
-    of a popular row are collapsed inside each task before it.
+    The labelled export, the larger table, contributes only row fingerprints to the
+    anti join; see :func:`tabtext.operators.sampling.distinct_except`.
     """
     cols = list(OPEN_COLUMNS)
-    open_rows = read_table(spark, folder, "campaigns_open").select(*cols, F.lit(0).alias("_labelled"))
-    labelled = campaigns(spark, folder).select(*cols, F.lit(1).alias("_labelled"))
-    grouped = open_rows.unionByName(labelled).groupBy(*cols).agg(
-        F.max("_labelled").alias("_in_labelled"), F.min("_labelled").alias("_in_open")
-    )
-    return grouped.where((F.col("_in_labelled") == 0)).select(*cols)
+    open_rows = read_table(spark, folder, "campaigns_open").select(*cols)
+    return distinct_except(open_rows, campaigns(spark, folder).select(*cols), cols)
 
 
 def validate_cleaned(cleaned: DataFrame) -> DataFrame:
