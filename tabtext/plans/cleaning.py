@@ -151,24 +151,29 @@ def cleaned_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return clean_campaigns_frame(campaigns(spark, folder))
 
 
-def run_clean_job(raw: DataFrame, output: str) -> CleanResult:
+def run_clean_job(raw: DataFrame, output: str, profile_output: str | None = None) -> CleanResult:
     """Clean `raw`, write it as Parquet at `output` (replacing earlier output), profile NULLs.
 
     The NULL profile of the parsed table is a separate single-row aggregation: it
     reads the raw columns once more but keeps the write a plain narrow scan-to-file
     stage. (Observed metrics would save that pass, but in this Spark version they
-    leave the session unable to serialize later ML tasks.)
+    leave the session unable to serialize later ML tasks.) With `profile_output`, the
+    profile row is also written there as Parquet.
     """
     parsed = parse_campaigns(raw)
     write_parquet(clean_parsed(parsed), output)
-    profile = null_profile(parsed.select(*RAW_COLUMNS)).first()
-    return CleanResult(output, profile.asDict() if profile is not None else {})
+    profile = null_profile(parsed.select(*RAW_COLUMNS))
+    if profile_output is not None:
+        write_parquet(profile.coalesce(1), profile_output)
+        profile = profile.sparkSession.read.parquet(profile_output)
+    row = profile.first()
+    return CleanResult(output, row.asDict() if row is not None else {})
 
 
 def clean_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """Raw labelled export -> eight-column cleaned training table, written as Parquet."""
-    out = job_folder(spark, "clean_campaigns", folder) + "/cleaned"
-    result = run_clean_job(campaigns(spark, folder), out)
+    out = job_folder(spark, "clean_campaigns", folder)
+    result = run_clean_job(campaigns(spark, folder), out + "/cleaned", out + "/null_profile")
     return spark.read.parquet(result.path)
 
 

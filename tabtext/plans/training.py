@@ -39,6 +39,7 @@ from tabtext.operators.modeling import (
 )
 from tabtext.operators.sampling import holdout_split, spread, stratified_sample, train_test_split
 from tabtext.plans.campaign_frames import CLEAN_COLUMNS, LABEL, clean_campaigns_frame
+from tabtext.plans.cleaning import require_valid
 from tabtext.sources.files import load_model, save_model, write_parquet
 from tabtext.sources.tables import ROW_KEY, job_folder, read_table, read_table_with_row_key
 
@@ -67,9 +68,15 @@ def keyed_cleaned_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return clean_campaigns_frame(read_table_with_row_key(spark, folder, "campaigns"))
 
 
-def campaign_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Train (90% of each class, seed 1492, repeats as drawn) and test (distinct rest)."""
+def campaign_split(spark: SparkSession, folder: str, validate: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Train (90% of each class, seed 1492, repeats as drawn) and test (distinct rest).
+
+    With `validate`, the cleaned rows are first checked against the cleaning job's
+    guarantees and the job stops (CleanedTableInvalid) if any is broken.
+    """
     cleaned = keyed_cleaned_campaigns(spark, folder)
+    if validate:
+        require_valid(cleaned)
     return train_test_split(cleaned, LABEL, TRAIN_FRACTIONS, SEED, ROW_KEY, CLEAN_COLUMNS)
 
 
@@ -98,7 +105,7 @@ def train_evaluate_campaign_model(spark: SparkSession, folder: str) -> DataFrame
     Rows: f1, auc, tp, fp, tn, fn, n_train (rows drawn into train), n_test (test rows
     scored; rows with a NULL or unseen category are dropped by the indexers).
     """
-    train, test = campaign_split(spark, folder)
+    train, test = campaign_split(spark, folder, validate=True)
     model, n_train = _fit(campaign_feature_stages(), logistic_regression(LABEL), train)
     report = evaluate(model.transform(test), LABEL)
     return metric_rows(report, {"n_train": n_train}).unionByName(
@@ -120,7 +127,7 @@ def tune_save_campaign_model(spark: SparkSession, folder: str) -> DataFrame:
     regression, on the chosen cap's slice. The refitted model's test metrics are
     written beside the saved model.
     """
-    train, test = campaign_split(spark, folder)
+    train, test = campaign_split(spark, folder, validate=True)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     table = None
     try:
@@ -139,9 +146,11 @@ def tune_save_campaign_model(spark: SparkSession, folder: str) -> DataFrame:
             table.unpersist()
         train.unpersist()
     out = job_folder(spark, "tune_save_campaign_model", folder)
-    save_model(model, out + "/model")
     report = evaluate(model.transform(test), LABEL)
-    write_parquet(metric_rows(report, {}), out + "/test_metrics")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        saved = pool.submit(save_model, model, out + "/model")
+        write_parquet(metric_rows(report, {}), out + "/test_metrics")
+        saved.result()
     rows = [dict(r, chosen=(r is best)) for r in results]
     return spark.createDataFrame(rows, "reg_param double, vocab_size int, validation_f1 double, chosen boolean")
 

@@ -102,3 +102,21 @@ def test_days_and_hours_rounding(spark):
     got = df.select(hours_between_rounded("c", "l").alias("h"), days_between("l", "d").alias("days")).collect()
     assert got[0]["h"] == 0.003 and got[1]["h"] == -0.002
     assert got[0]["days"] == pytest.approx((86400 - 9) / 86400) and got[1]["days"] == -1.0
+
+
+def test_invalid_cleaned_table_stops_training(spark):
+    import pytest as _pytest
+
+    from tabtext.plans.cleaning import CleanedTableInvalid, require_valid, validate_cleaned
+
+    # Made-up cleaned rows, one breaking the currency form and one the label domain.
+    rows = spark.createDataFrame(
+        [("a", 1, 1, "US", "USD", 1.0, 1.0, "x"), ("b", 1, 2, "US", "US", 1.0, 1.0, "y")],
+        "project_id string, goal int, final_status int, country2 string, currency2 string, "
+        "days_campaign double, hours_prep double, text string",
+    )
+    counts = {r.rule: r.violations for r in validate_cleaned(rows).collect()}
+    assert counts["currency2_form"] == 1 and counts["final_status_domain"] == 1 and counts["goal_null"] == 0
+    with _pytest.raises(CleanedTableInvalid):
+        require_valid(rows)
+    require_valid(rows.where("project_id = 'a'"))
