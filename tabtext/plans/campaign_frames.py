@@ -13,7 +13,6 @@ stage. Columns the caller passes through (for example a row key) are kept at the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabtext.functions import (
     code_of_length,

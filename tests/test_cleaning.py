@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabtext.functions import lenient_int
 from tabtext.plans.campaign_frames import RAW_COLUMNS, RAW_SCHEMA, clean_campaigns_frame
