@@ -42,13 +42,11 @@ def read_table_with_row_key(spark: SparkSession, folder: str, name: str) -> Data
 def stream_path(folder: str, name: str) -> str:
     """A glob that file streams can watch for table `name` in `folder`.
 
-    A streaming file source needs a directory or a glob; the trailing class turns
-    ``name.parquet`` into a pattern that matches the file itself, or every part file
-    when the table is a directory.
+    A streaming file source needs a directory or a glob, not a single file; the
+    one-character class turns ``name.parquet`` into a pattern that matches the table
+    whether it is one file or a directory of part files, on any file system.
     """
     path = table_path(folder, name)
-    if os.path.isdir(path):
-        return path
     return path[:-1] + "[" + path[-1] + "]"
 
 
