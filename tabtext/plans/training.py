@@ -19,11 +19,10 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, OneHotEncoderModel, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabtext.operators.features import assembler, category_stages, text_stages
+from tabtext.operators.features import assembler, category_stages, text_stages, vector_entries
 from tabtext.operators.metrics import predicted_class
 from tabtext.operators.modeling import (
     choose_best,
@@ -295,13 +294,12 @@ def one_hot_campaign_categories(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_campaign_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each cleaned row's assembled feature vector, flattened to (project_id, slot, value).
 
-    Feature stages are fitted on all cleaned rows; only non-zero slots are listed.
+    Feature stages are fitted on all cleaned rows; only non-zero slots are listed, read
+    from the sparse vectors without densifying them.
     """
     cleaned = keyed_cleaned_campaigns(spark, folder)
     model = Pipeline(stages=campaign_feature_stages()).fit(spread(cleaned))
-    rows = model.transform(cleaned).select("project_id", ROW_KEY, vector_to_array("features").alias("_v"))
-    flat = rows.select("project_id", F.posexplode("_v").alias("slot", "value"))
-    return flat.where(F.col("value") != 0.0).withColumn("slot", F.col("slot").cast("int"))
+    return vector_entries(model.transform(cleaned), "features", ["project_id"])
 
 
 def document_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
