@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabtext.functions import days_between
 from tabtext.operators.profiling import null_profile
 from tabtext.operators.sampling import distinct_except
-from tabtext.operators.merge import merge_latest
+from tabtext.operators.merge import merge_latest, read_latest
 from tabtext.plans.campaign_frames import (
     LABEL_VALUES,
     OPEN_COLUMNS,
@@ -319,8 +319,8 @@ def upsert_latest_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     again leaves the table as it was.
     """
     table = job_folder(spark, "upsert_latest_campaigns", folder) + "/latest"
-    version = merge_latest(spark, table, latest_snapshot_candidates(campaigns(spark, folder)), "project_id", UPSERT_RANKING)
-    return spark.read.parquet(version).select(*UPSERT_COLUMNS)
+    merge_latest(spark, table, latest_snapshot_candidates(campaigns(spark, folder)), "project_id", UPSERT_RANKING)
+    return read_latest(spark, table).select(*UPSERT_COLUMNS)
 
 # Reference SQL: latest labelled snapshot per campaign, cleaned.
 UPSERT_LATEST_CAMPAIGNS_SQL = f"""
