@@ -66,7 +66,9 @@ def score_label_counts(df: DataFrame, label: str, score: str, group_cols: Sequen
     )
 
 
-def _auc_from_buckets(buckets: DataFrame, group_cols: Sequence[str], within: str | None) -> DataFrame:
+def _auc_from_buckets(
+    buckets: DataFrame, group_cols: Sequence[str], within: str | None, carry: Sequence[str] = ()
+) -> DataFrame:
     g = [F.col(c) for c in group_cols]
     running = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*g)
@@ -74,26 +76,32 @@ def _auc_from_buckets(buckets: DataFrame, group_cols: Sequence[str], within: str
     # Pairs split across buckets are ordered by the bucket; pairs inside one bucket
     # either come from the within-bucket pass or, when binned, count as ties.
     inside = F.col(within) if within else F.col("_neg") * F.col("_pos") * 0.5
-    pairs = buckets.select(*g, "_pos", "_neg", (F.col("_neg") * above + inside).alias("_wins"))
+    pairs = buckets.select(*g, "_pos", "_neg", *carry, (F.col("_neg") * above + inside).alias("_wins"))
     out = pairs.groupBy(*g).agg(
-        F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.sum("_wins").alias("_wins")
+        F.sum("_pos").alias("n_pos"),
+        F.sum("_neg").alias("n_neg"),
+        F.sum("_wins").alias("_wins"),
+        *[F.sum(c).alias(c) for c in carry],
     )
     den = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
-    return out.select(
-        *g, "n_pos", "n_neg", F.when(den > 0, F.col("_wins") / den).alias("auc")
-    )
+    return out.select(*g, "n_pos", "n_neg", *carry, F.when(den > 0, F.col("_wins") / den).alias("auc"))
 
 
-def _exact_auc_from_counts(per_score: DataFrame, score: str, g: list[str], buckets: int) -> DataFrame:
+def _exact_auc_from_counts(
+    per_score: DataFrame, score: str, g: list[str], buckets: int, carry: Sequence[str] = ()
+) -> DataFrame:
     per_score = per_score.withColumn("_b", F.floor(F.col(score) * F.lit(float(buckets))))
     inner = Window.partitionBy(*g, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bucket_all = Window.partitionBy(*g, "_b")
     pos_above = F.sum("_pos").over(bucket_all) - F.sum("_pos").over(inner)
     scored = per_score.withColumn("_within", F.col("_neg") * (pos_above + 0.5 * F.col("_pos")))
     per_bucket = scored.groupBy(*g, "_b").agg(
-        F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"), F.sum("_within").alias("_within")
+        F.sum("_pos").alias("_pos"),
+        F.sum("_neg").alias("_neg"),
+        F.sum("_within").alias("_within"),
+        *[F.sum(c).alias(c) for c in carry],
     )
-    return _auc_from_buckets(per_bucket, g, "_within")
+    return _auc_from_buckets(per_bucket, g, "_within", carry)
 
 
 def exact_auc(
@@ -130,29 +138,26 @@ def classification_report(
 ) -> DataFrame:
     """Per group: n, tp, fp, tn, fn at `cut` (class 1 when score > cut), weighted f1 and exact auc.
 
-    Confusion counts and the AUC both come from one aggregate per (group, distinct
-    score), so the input is scanned and shuffled once.
+    The confusion counts ride along the AUC's aggregation (one row per group and
+    distinct score, then per score bucket), so the input is scanned and shuffled once
+    and no join is needed.
     """
     g = list(group_cols)
-    per_score = score_label_counts(df, label, score, g)
     above = F.col(score) > F.lit(cut)
-
-    def total(c):
-        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
-
-    counts = per_score.groupBy(*g).agg(
-        total(F.col("_pos") + F.col("_neg")).alias("n"),
-        total(F.when(above, F.col("_pos"))).alias("tp"),
-        total(F.when(above, F.col("_neg"))).alias("fp"),
-        total(F.when(~above, F.col("_neg"))).alias("tn"),
-        total(F.when(~above, F.col("_pos"))).alias("fn"),
-    ).withColumn("f1", weighted_f1())
-    auc = _exact_auc_from_counts(per_score, score, g, buckets).select(*g, "auc")
-    if not g:
-        return _join_single(counts, auc)
-    return counts.join(auc, g, "left")
-
-
-def _join_single(counts: DataFrame, auc: DataFrame) -> DataFrame:
-    # Both sides are single-row aggregates; give them a common key to join on.
-    return counts.withColumn("_one", F.lit(1)).join(auc.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    per_score = score_label_counts(df, label, score, g).withColumns(
+        {
+            "tp": F.when(above, F.col("_pos")).otherwise(F.lit(0)),
+            "fp": F.when(above, F.col("_neg")).otherwise(F.lit(0)),
+        }
+    )
+    out = _exact_auc_from_counts(per_score, score, g, buckets, carry=["tp", "fp"])
+    counts = out.select(
+        *g,
+        (F.col("n_pos") + F.col("n_neg")).alias("n"),
+        F.col("tp").cast("long").alias("tp"),
+        F.col("fp").cast("long").alias("fp"),
+        (F.col("n_neg") - F.col("fp")).cast("long").alias("tn"),
+        (F.col("n_pos") - F.col("tp")).cast("long").alias("fn"),
+        "auc",
+    )
+    return counts.withColumn("f1", weighted_f1())
