@@ -107,9 +107,7 @@ def train_evaluate_campaign_model(spark: SparkSession, folder: str) -> DataFrame
     train, test = campaign_split(spark, folder, validate=True)
     model, n_train = _fit(campaign_feature_stages(), logistic_regression(LABEL), train)
     report = evaluate(model.transform(test), LABEL)
-    return metric_rows(report, {"n_train": n_train}).unionByName(
-        report.select(F.lit("n_test").alias("metric"), F.col("n").cast("double").alias("value"))
-    )
+    return metric_rows(report, {"n_train": n_train}, with_count="n_test")
 
 
 def model_path(spark: SparkSession, folder: str) -> str:
@@ -148,7 +146,7 @@ def tune_save_campaign_model(spark: SparkSession, folder: str) -> DataFrame:
     report = evaluate(model.transform(test), LABEL)
     with ThreadPoolExecutor(max_workers=2) as pool:
         saved = pool.submit(save_model, model, out + "/model")
-        write_parquet(metric_rows(report, {}), out + "/test_metrics")
+        write_parquet(metric_rows(report, {}, with_count="n_test"), out + "/test_metrics")
         saved.result()
     rows = [dict(r, chosen=(r is best)) for r in results]
     return spark.createDataFrame(rows, "reg_param double, vocab_size int, validation_f1 double, chosen boolean")
@@ -318,6 +316,4 @@ def train_document_quality_model(spark: SparkSession, folder: str) -> DataFrame:
     lr = logistic_regression("label", "tfidfFeatures")
     model, n_train = _fit(text_stages("text", VOCABULARY_SIZE), lr, train, "label", "tfidfFeatures")
     report = evaluate(model.transform(test), "label")
-    return metric_rows(report, {"n_train": n_train}).unionByName(
-        report.select(F.lit("n_test").alias("metric"), F.col("n").cast("double").alias("value"))
-    )
+    return metric_rows(report, {"n_train": n_train}, with_count="n_test")
