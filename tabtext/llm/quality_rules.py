@@ -47,18 +47,24 @@ def with_repeated_words(df: DataFrame, runs: str, width: int, name: str) -> Data
     that hold the leading bits of the hash and, below them, the position; then, among the positions
     found so, the whole hashes.
     """
-    mask, at = F.col("mask"), F.col("at")
-    both = lambda same, place: lambda a, b: F.when(same(a, b), F.array(place(a), place(b)))
-    positions = lambda pairs: F.sort_array(F.array_distinct(F.flatten(F.array_compact(pairs))))
+    mask, bits = F.col("mask"), F.col("bits")
+    ordered, equal_runs = F.col("ordered"), F.col("equal_runs")
+    both = lambda a, b: F.call_function("shiftleft", F.bitwise_not(a).bitwiseAND(mask), bits).bitwiseOR(
+        F.bitwise_not(b).bitwiseAND(mask))
+    apart = lambda pairs: F.sort_array(F.array_distinct(F.flatten(pairs)))
     steps = {
-        "mask": F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(runs)))) - 1,
+        "bits": F.length(F.bin(F.size(runs))),
+        "mask": F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1,
         "ordered": F.sort_array(F.transform(runs, lambda h, i: h.bitwiseOR(mask).bitwiseXOR(i.cast("long")))),
-        "at": positions(shifted_pairs(F.col("ordered"), 1, both(
-            lambda a, b: a.bitwiseOR(mask) == b.bitwiseOR(mask), lambda x: F.bitwise_not(x).bitwiseAND(mask)))),
-        "ordered_runs": F.sort_array(F.transform(at, lambda i: F.struct(
+        # Both positions of equal neighbours in one integer: sets of integers are fast to reduce.
+        "met": F.array_remove(F.array_distinct(shifted_pairs(ordered, 1, lambda a, b: F.when(
+            a.bitwiseOR(mask) == b.bitwiseOR(mask), both(a, b)).otherwise(-1))), -1),
+        "at": apart(F.transform("met", lambda m: F.array(
+            F.call_function("shiftright", m, bits), m.bitwiseAND(mask)))),
+        "equal_runs": F.sort_array(F.transform("at", lambda i: F.struct(
             F.get(F.col(runs), i.cast("int")).alias("run"), i.alias("at")))),
-        "found": positions(shifted_pairs(F.col("ordered_runs"), 1, both(
-            lambda a, b: a["run"] == b["run"], lambda x: x["at"]))),
+        "found": apart(F.filter(shifted_pairs(equal_runs, 1, lambda a, b: F.when(
+            a["run"] == b["run"], F.array(a["at"], b["at"]))), lambda pair: pair.isNotNull())),
     }
     for step, value in steps.items():
         df = df.withColumn(step, value)
