@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding with a word-level tokenizer file.
 
-A word is held as one string with the boundaries of its parts and the merge rank of every
-adjacent pair side by side. The pair of least rank is merged, by deleting its boundary and looking
-up its neighbours' ranks anew, until no pair has a rank.
+A word's parts and the merge ranks of its adjacent pairs lie side by side in arrays. The pair of least
+rank is merged, by deleting the boundary inside it and looking up its neighbours' ranks anew, until no
+pair has a rank. Words of one length are rows of the same arrays: each step takes one boundary from
+every row, so the arrays shrink together.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 import os
 import re
 import unicodedata
+from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -25,8 +27,8 @@ WORD_END = "</w>"
 NO_RANK = 1 << 30
 #: Longer words are merged through a heap, as scanning their ranks would take quadratic time.
 SCANNED_LENGTH = 200
-#: Encoded pieces that a worker remembers at most, in each of two generations.
-REMEMBERED = 200_000
+#: Encoded runs and words that a worker remembers between groups of texts, and the texts in a group.
+REMEMBERED, GROUP = 400_000, 1000
 #: White space as the tokenizer knows it: unlike str.split(), without the separators U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
@@ -49,34 +51,42 @@ class WordBpe:
         self.tokens = {i: token for token, i in self.ids.items()}
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(tokenizer["model"]["merges"])}
         self.special = re.compile("(" + "|".join(re.escape(t["content"]) for t in tokenizer["added_tokens"]) + ")")
-        self.letters = byte_letters()
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def merged(self, word: str) -> list[str]:
-        """The parts of a word, given as the letters of its bytes."""
-        if len(word) > SCANNED_LENGTH:
-            return self.merged_by_heap(word)
-        end, bounds = len(word), list(range(len(word) + 1))
-
-        def part(i: int) -> str:
-            return word[bounds[i]:bounds[i + 1]] + (WORD_END if bounds[i + 1] == end else "")
-
-        def rank(i: int) -> int:
-            return self.ranks.get((part(i), part(i + 1)), NO_RANK)
-
-        adjacent = [rank(i) for i in range(end - 1)]
-        while adjacent and (least := min(adjacent)) < NO_RANK:
-            i = adjacent.index(least)
-            del bounds[i + 1], adjacent[i]
-            if i < len(adjacent):
-                adjacent[i] = rank(i)
-            if i:
-                adjacent[i - 1] = rank(i - 1)
-        return [part(i) for i in range(len(bounds) - 1)]
+        self.letters = dict(enumerate(byte_letters()))
+        pairs = sorted((self.ids[left] << 20 | self.ids[right], rank, self.ids[left + right])
+                       for (left, right), rank in self.ranks.items())
+        self.pair_keys, self.pair_ranks, self.pair_ids = np.array(pairs, np.int64).T.copy()
+        self.pieces: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {"": b""}
+
+    def pair_numbers(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each pair in the merge table, and its rank; NO_RANK if it isn't there."""
+        keys = left << 20 | right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return at, np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NO_RANK)
+
+    def merge_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of words of one length, given as the letters of their bytes."""
+        parts = np.array([[*map(self.ids.__getitem__, w[:-1]), self.ids[w[-1] + WORD_END]] for w in words], np.int64)
+        ranks = self.pair_numbers(parts[:, :-1], parts[:, 1:])[1]
+        rows, done = np.arange(len(words)), [b""] * len(words)
+        while True:
+            merging = ranks.min(axis=1) < NO_RANK if ranks.shape[1] else np.zeros(len(rows), bool)
+            for row, ids in zip(rows[~merging], parts[~merging].astype("<u4")):
+                done[row] = ids.tobytes()
+            rows, parts, ranks = rows[merging], parts[merging], ranks[merging]
+            if not len(rows):
+                break
+            each, at = np.arange(len(rows)), ranks.argmin(axis=1)
+            parts[each, at] = self.pair_ids[self.pair_numbers(parts[each, at], parts[each, at + 1])[0]]
+            parts = parts[np.arange(parts.shape[1]) != at[:, None] + 1].reshape(len(rows), -1)
+            ranks = ranks[np.arange(ranks.shape[1]) != at[:, None]].reshape(len(rows), -1)
+            for near, some in ((at - 1, at > 0), (at, at < ranks.shape[1])):
+                one, i = each[some], near[some]
+                ranks[one, i] = self.pair_numbers(parts[one, i], parts[one, i + 1])[1]
+        return done
 
     def merged_by_heap(self, word: str) -> list[str]:
-        """The same parts for a long word: pairs wait in a heap, and outdated ones are skipped."""
+        """The parts of a long word: pairs wait in a heap, and outdated ones are skipped."""
         parts: list[str | None] = [*word[:-1], word[-1] + WORD_END]
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         waiting: list[tuple[int, int, str, str]] = []
@@ -101,32 +111,44 @@ class WordBpe:
             offer(i)
         return [p for p in parts if p is not None]
 
-    def encode_run(self, run: str) -> bytes:
-        """Token ids of a run without white space, as little-endian unsigned 32-bit integers."""
-        lower = run.lower() if run.isascii() else "".join(c.lower() for c in unicodedata.normalize("NFC", run))
-        ids = [self.ids[part] for piece in PIECE.findall(lower)
-               for part in self.merged("".join([self.letters[b] for b in piece.encode()]))]
-        return np.array(ids, "<u4").tobytes()
-
-    def remembered(self, run: str) -> bytes:
-        found = self.older.get(run)
-        if found is None:
-            found = self.encode_run(run)
-        if len(self.recent) >= REMEMBERED:
-            self.recent, self.older = {}, self.recent
-        self.recent[run] = found
+    def learn(self, runs: set[str]) -> None:
+        """Encode runs without white space, all new words of a length at once."""
+        words, by_length = {}, defaultdict(list)
+        for run in runs:
+            # Only the capital sigma has a lower case that depends on its neighbours.
+            lower = (run if run.isascii() else unicodedata.normalize("NFC", run).replace("\u03a3", "\u03c3")).lower()
+            words[run] = [lower] if lower.isalpha() else PIECE.findall(lower)
+        for piece in {piece for pieces in words.values() for piece in pieces} - self.pieces.keys():
+            plain = piece.isascii() and piece.isprintable()
+            word = piece if plain else piece.encode().decode("latin-1").translate(self.letters)
+            by_length[len(word)].append((piece, word))
+        for length, group in by_length.items():
+            pieces, letters = zip(*group)
+            if length > SCANNED_LENGTH:
+                found = [np.array([self.ids[p] for p in self.merged_by_heap(w)], "<u4").tobytes() for w in letters]
+            else:
+                found = self.merge_words(list(letters))
+            self.pieces.update(zip(pieces, found))
+        for run, pieces in words.items():
+            self.runs[run] = b"".join([self.pieces[piece] for piece in pieces])
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of whole texts, as little-endian unsigned 32-bit integers; null is an empty text."""
+        found = []
+        for start in range(0, len(texts), GROUP):
+            split = [[self.split_runs(part) if n % 2 == 0 else self.ids[part]
+                      for n, part in enumerate(self.special.split(text or ""))] for text in texts[start:start + GROUP]]
+            if len(self.runs) > REMEMBERED:
+                self.pieces, self.runs = {}, {"": b""}
+            self.learn({run for parts in split for part in parts[::2] for run in part} - self.runs.keys())
+            known = self.runs.__getitem__
+            found += [b"".join([b"".join(map(known, part)) if isinstance(part, list) else part.to_bytes(4, "little")
+                                for part in parts]) for parts in split]
         return found
 
-    def encode(self, text: str | None) -> bytes:
-        """Token ids of a whole text; null is an empty text."""
-        out = []
-        for n, part in enumerate(self.special.split(text or "")):
-            if n % 2:
-                out.append(np.uint32(self.ids[part]).astype("<u4").tobytes())
-                continue
-            runs = re.split(f"[{SPACE}]+", part) if re.search("[\x1c-\x1f]", part) else part.split()
-            out += [self.recent.get(run) or self.remembered(run) for run in runs if run]
-        return b"".join(out)
+    @staticmethod
+    def split_runs(text: str) -> list[str]:
+        return re.split(f"[{SPACE}]+", text) if re.search("[\x1c-\x1f]", text) else text.split()
 
     def decode(self, ids: bytes | None) -> str:
         """The tokens of a sequence, joined by spaces, as the tokenizer file names no decoder."""
@@ -149,7 +171,7 @@ def encoded(text: Column, definition: str) -> Column:
     """Token ids of a text column, as binary: four bytes for each token, little-endian."""
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(encoder(definition).encode)
+        return pd.Series(encoder(definition).encode(texts.tolist()))
 
     return encode(text)
 
