@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number as typed: optional sign, digits, optionally a dot and more digits.
-# Group 1 is the integer part, which is what the lenient parse keeps.
-LENIENT_INTEGER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+# Group 1 is the integer part, which is what the lenient parse keeps. The pattern ends with \z
+# because $ would also match before a final line break.
+LENIENT_INTEGER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 SECONDS_PER_DAY = 86400.0
 SECONDS_PER_HOUR = 3600.0

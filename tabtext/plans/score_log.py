@@ -9,7 +9,7 @@ task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabtext.operators.metrics import (
@@ -109,20 +109,19 @@ WHERE rn = 1
 """
 
 
-def logged_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The score log, one row per scoring event (re-delivered copies dropped)."""
-    return read_table(spark, folder, "model_scores").dropDuplicates(["score_id"])
+def usable_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoring events with a probability and a 0/1 label, plus their predicted class at the cut.
 
-
-def usable_scores(scores: DataFrame) -> DataFrame:
-    """Rows with a probability and a 0/1 label, plus their predicted class at the cut."""
-    used = scores.where(F.col("probability").isNotNull() & F.col("final_status").isin(0, 1))
+    Rows with one score_id are copies, so unusable ones are dropped before copies are: less is shuffled.
+    """
+    scores = read_table(spark, folder, "model_scores")
+    used = scores.where(F.col("probability").isNotNull() & F.col("final_status").isin(0, 1)).dropDuplicates(["score_id"])
     return used.withColumn("prediction", predicted_class("probability", CUT))
 
 
 def evaluate_logged_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per model version: rows used, confusion counts at 0.3, weighted F1 and exact AUC."""
-    used = usable_scores(logged_scores(spark, folder))
+    used = usable_scores(spark, folder)
     report = classification_report(used, "final_status", "probability", [VERSION], cut=CUT)
     return report.select(VERSION, "n", "tp", "fp", "tn", "fn", "f1", "auc")
 
@@ -135,32 +134,32 @@ def classify_logged_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_f1_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per model version: rows used and F1 weighted by class size at the 0.3 cut."""
-    used = usable_scores(logged_scores(spark, folder))
+    used = usable_scores(spark, folder)
     counts = confusion_counts(used, "final_status", "prediction", [VERSION])
     return counts.select(VERSION, "n", weighted_f1().alias("f1"))
 
 
 def roc_auc_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per model version: class sizes and the exact ROC AUC of its probabilities."""
-    used = usable_scores(logged_scores(spark, folder))
+    used = usable_scores(spark, folder)
     return exact_auc(used, "final_status", "probability", [VERSION])
 
 
 def approx_roc_auc_by_model(spark: SparkSession, folder: str, levels: int = 1000) -> DataFrame:
     """Per model version: ROC AUC from probabilities coarsened to `levels` levels."""
-    used = usable_scores(logged_scores(spark, folder))
+    used = usable_scores(spark, folder)
     return binned_auc(used, "final_status", "probability", [VERSION], levels).select(VERSION, "auc")
 
 
 def confusion_matrix_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per (model version, actual class, predicted class); empty cells have no row."""
-    used = usable_scores(logged_scores(spark, folder))
+    used = usable_scores(spark, folder)
     return used.groupBy(VERSION, "final_status", "prediction").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def score_calibration_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Mean predicted and observed success per model version and tenth of probability."""
-    used = usable_scores(logged_scores(spark, folder))
+    used = usable_scores(spark, folder)
     milli = F.round(F.col("probability") * 1000)
     bin_ = F.least(F.floor(milli / 100), F.lit(9)).cast("int")
     return used.groupBy(VERSION, bin_.alias("bin")).agg(
@@ -181,3 +180,56 @@ def latest_score_per_model_project(spark: SparkSession, folder: str) -> DataFram
     return log.groupBy(VERSION, "project_id").agg(best).select(
         VERSION, "project_id", "_m.score_id", "_m.scored_at", "_m.probability", "_m.final_status"
     )
+
+
+def score_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Population stability index of each model version's probabilities per scoring month.
+
+    Each month's shares of ten probability bins are compared with those of the version's base month:
+    its first with at least a tenth of its busiest month's rows. Only the counts per version, month and
+    bin are compared, so the shuffle after the copies are dropped is small.
+    """
+    def scored(table: str) -> DataFrame:
+        log = read_table(spark, folder, table).where(F.col("probability").between(0, 1))
+        return log.dropDuplicates(["score_id"]).select(
+            VERSION, F.date_format("scored_at", "yyyy-MM").alias("month"),
+            F.least(F.floor(F.round(F.col("probability") * 10, 9)), F.lit(9)).cast("int").alias("bin"))
+
+    every = scored("model_scores").unionByName(scored("model_scores_2017"))
+    bins = every.groupBy(VERSION, "month").pivot("bin", list(range(10))).count().na.fill(0)
+    counts = F.array(*[F.col(str(b)) for b in range(10)])
+    months = bins.select(VERSION, "month", counts.alias("counts"), sum(F.col(str(b)) for b in range(10)).alias("n"))
+    version = Window.partitionBy(VERSION)
+    large = F.col("n") * 10 >= F.max("n").over(version)
+    based = months.withColumn("large", large).withColumn(
+        "base", F.min(F.when(F.col("large"), F.struct("month", "counts", "n"))).over(version))
+    share = lambda count, n: F.greatest(count / n, F.lit(0.0001))
+    terms = F.zip_with("counts", "base.counts", lambda q, b: (share(q, F.col("n")) - share(b, F.col("base.n"))) * F.log(
+        share(q, F.col("n")) / share(b, F.col("base.n"))))
+    return based.select(VERSION, "month", "n", F.col("base.month").alias("base_month"), F.aggregate(
+        terms, F.lit(0.0), lambda total, term: total + term).alias("psi"))
+
+
+SCORE_DRIFT_BY_MONTH_SQL = """
+WITH log AS (
+  SELECT DISTINCT ON (score_id) * FROM model_scores
+  UNION ALL SELECT DISTINCT ON (score_id) * FROM model_scores_2017),
+binned AS (
+  SELECT model_version, strftime(scored_at, '%Y-%m') AS month,
+         least(floor(round(probability * 10, 9)), 9) AS bin, count(*) AS c
+  FROM log WHERE probability BETWEEN 0 AND 1 GROUP BY ALL),
+months AS (SELECT model_version, month, sum(c) AS n FROM binned GROUP BY ALL),
+bases AS (
+  SELECT model_version, min(month) AS base_month FROM months m
+  WHERE n * 10 >= (SELECT max(n) FROM months x WHERE x.model_version = m.model_version) GROUP BY ALL),
+shares AS (
+  SELECT m.model_version, m.month, m.n, b.base_month,
+         greatest(coalesce(q.c, 0) / m.n, 0.0001) AS q, greatest(coalesce(p.c, 0) / bm.n, 0.0001) AS p
+  FROM months m JOIN bases b USING (model_version)
+  JOIN months bm ON bm.model_version = m.model_version AND bm.month = b.base_month
+  CROSS JOIN range(10) r(bin)
+  LEFT JOIN binned q ON q.model_version = m.model_version AND q.month = m.month AND q.bin = r.bin
+  LEFT JOIN binned p ON p.model_version = m.model_version AND p.month = b.base_month AND p.bin = r.bin)
+SELECT model_version, month, CAST(n AS BIGINT) AS n, base_month, sum((q - p) * ln(q / p)) AS psi
+FROM shares GROUP BY ALL
+"""

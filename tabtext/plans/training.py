@@ -39,7 +39,7 @@ from tabtext.operators.modeling import (
 from tabtext.operators.sampling import holdout_split, spread, stratified_sample, train_test_split
 from tabtext.plans.campaign_frames import CLEAN_COLUMNS, LABEL, clean_campaigns_frame
 from tabtext.plans.cleaning import require_valid
-from tabtext.sources.files import load_model, save_model, write_parquet
+from tabtext.sources.files import load_model, model_exists, save_model, write_parquet
 from tabtext.sources.tables import ROW_KEY, job_folder, read_table, read_table_with_row_key
 
 SEED = 1492
@@ -155,11 +155,9 @@ def tune_save_campaign_model(spark: SparkSession, folder: str) -> DataFrame:
 def saved_campaign_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The tuned model for `folder`, tuning and saving it first when none is saved yet."""
     path = model_path(spark, folder)
-    try:
-        return load_model(path)
-    except Exception:
+    if not model_exists(spark, path):
         tune_save_campaign_model(spark, folder)
-        return load_model(path)
+    return load_model(path)
 
 
 def score_frame(model: PipelineModel, open_rows: DataFrame) -> DataFrame:

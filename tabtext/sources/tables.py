@@ -53,14 +53,16 @@ def stream_path(folder: str, name: str) -> str:
 def work_folder(spark: SparkSession) -> str:
     """Shared folder for outputs, checkpoints and saved models.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory). On a
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory), and the same
+    in every session with that setting, so that models and checkpoints are found again. On a
     local master with neither set, a fresh temporary folder is made and registered, as
     a test session would; on a cluster the setting is required, because a
     machine-local folder would not be visible to other executors.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        # Spark makes a new folder for each session below the one that was set; the parent is stable.
+        value = (spark.sparkContext.getCheckpointDir() or "").rstrip("/").rpartition("/")[0]
     if value:
         return value.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("campaigns", "campaigns_open", "campaign_lines", "model_scores", "documents", "labels")
+TABLES = ("campaigns", "campaigns_open", "campaign_lines", "model_scores", "model_scores_2017", "documents", "labels")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

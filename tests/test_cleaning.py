@@ -119,3 +119,15 @@ def test_invalid_cleaned_table_stops_training(spark):
     with _pytest.raises(CleanedTableInvalid):
         require_valid(rows)
     require_valid(rows.where("project_id = 'a'"))
+
+
+def test_lenient_parse_rejects_line_breaks(spark):
+    # Made-up values: Java's $ would match before each of these final line breaks.
+    rows = spark.createDataFrame([("500\n",), ("7\r\n",), ("12\u2028",), ("12",)], "v string")
+    assert [r[0] for r in rows.select(lenient_int("v")).collect()] == [None, None, None, 12]
+
+
+def test_work_folder_is_the_same_in_each_call(spark):
+    from tabtext.sources.tables import work_folder
+
+    assert work_folder(spark) == work_folder(spark)
