@@ -146,12 +146,22 @@ def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """(document, representative) for the documents that links join, by number.
 
-    Only n-grams that two sets share are columns of the incidence matrix. It is multiplied in blocks
-    of columns, and the overlaps add up.
+    Only n-grams that two sets share are columns of the incidence matrix. A set that shares too few of
+    its own with all others together can't be similar to any, and is left out first: documents that
+    have only a passage in common end here. The matrix is multiplied in blocks of columns, and the
+    overlaps add up.
     """
-    sizes = np.array([len(s) for s in sets])
-    ngrams, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row, shared = np.repeat(np.arange(len(sets)), sizes), counts[column] > 1
+    numbers = np.arange(len(sets))
+    while True:
+        sizes = np.array([len(s) for s in sets])
+        _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(sets)), sizes), counts[column] > 1
+        enough = 100 * np.bincount(row[shared], minlength=len(sets)) >= percent * sizes
+        if enough.all():
+            break
+        numbers, sets = numbers[enough], [s for s, e in zip(sets, enough) if e]
+        if len(sets) < 2:
+            return
     number = np.cumsum(counts > 1) - 1
     row, column = row[shared], number[column[shared]]
     order = np.argsort(column, kind="stable")
@@ -172,7 +182,7 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
                 reached |= fresh
                 fresh = links[fresh].any(axis=0) & ~reached
             left &= ~reached
-            yield from ((int(i), root) for i in np.flatnonzero(reached) if i != root)
+            yield from ((int(numbers[i]), int(numbers[root])) for i in np.flatnonzero(reached) if i != root)
 
 
 def family_links(members: DataFrame, width: int, percent: int) -> DataFrame:
