@@ -29,6 +29,8 @@ PIECE = 1 << 20
 #: A block of a family holds about so many n-grams and documents.
 BLOCK_NGRAMS, BLOCK_DOCUMENTS = 2_000_000, 2_000
 COLUMNS = 4096
+#: Tables of up to so many rows, of 40 bytes at most, are broadcast.
+BROADCAST_ROWS = 1_000_000
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -207,6 +209,11 @@ def family_links(members: DataFrame, width: int, percent: int) -> DataFrame:
     return task.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(links, "a long, b long")
 
 
+def small_or_whole(df: DataFrame) -> DataFrame:
+    """A stored table of a few integers a row, broadcast if its counted rows are few; else joins shuffle."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """One row per document: `doc_id`, `n_shingles` and `component_id`, the least id that links reach.
@@ -218,15 +225,16 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, i
     """
     documents = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     described = stored(describe(documents, width, percent), "ngram-sets")
-    distinct = described.where("set_id is not null").groupBy("set_id").agg(F.first("keys").alias("keys"))
+    first = stored(described.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
+    # Of equal sets only the first one's keys go on.
+    distinct = described.join(small_or_whole(first.select("doc_id")), "doc_id", "left_semi")
     keyed = distinct.select("set_id", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key")
     families = connected(keyed.mapInArrow(stars, "a long, b long"))
 
-    first = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     members = stored(first.join(families, first["set_id"] == families["node"]).select(
         "doc_id", "set_id", "n_shingles", F.col("component").alias("family")), "families")
-    groups = connected(family_links(members.join(documents, "doc_id").dropDuplicates(["set_id"]), width, percent))
+    groups = connected(family_links(documents.join(small_or_whole(members), "doc_id").dropDuplicates(["set_id"]), width, percent))
 
     named = first.join(groups, first["set_id"] == groups["node"]).select("set_id", "component", "doc_id")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
