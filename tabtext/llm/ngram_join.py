@@ -2,9 +2,8 @@
 
 1. Each document becomes its set of hashed n-grams. Equal sets go on as one.
 2. Two similar sets differ in few n-grams, by a bound that follows from their sizes. The n-grams are
-   dealt into more parts than that, so similar sets agree on at least one whole part. Sets that
-   share the hash of a part belong to one family; unlike single n-grams, whole parts are hardly ever
-   shared by chance.
+   dealt into more parts than that, so similar sets agree on several whole parts. Sets that share the
+   hashes of enough parts belong to one family; documents that only quote the same passage share fewer.
 3. In each family, cut into blocks of bounded size, the document by n-gram incidence matrix is
    multiplied by its transpose. The products are the overlaps; pairs below the bound that their
    sizes set are dropped, and the others are linked.
@@ -88,61 +87,116 @@ def size_classes(least_percent: int, size: int) -> Iterator[int]:
         top = max(top + 1, top * 13 // 10)
 
 
-def part_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two sets with a Jaccard index of `percent` or more share at least one."""
-    keys = []
-    for top in size_classes(percent, len(ngrams)):
-        differing = (100 - percent) * 2 * top // (100 + percent)
-        parts = differing + 1 + differing // 4
+def part_keys(ngrams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of parts of a set, and how many of them any set with a Jaccard index of `percent` or more shares.
+
+    For each size class the n-grams are dealt into half as many parts again as two similar sets can
+    differ in. Only the fullest parts give keys: parts of one or two n-grams are shared by chance, or
+    with any document that quotes the same passage. Both sets rank parts by size and hash alike, so the
+    fullest of those they agree on are among the keys of both.
+    """
+    def differing(total: int) -> int:
+        return (100 - percent) * total // (100 + percent)
+
+    size, keys, shared = len(ngrams), [], []
+    least = differing(2 * -(-percent * size // 100)) // 8 + 1
+    for top in size_classes(percent, size):
+        parts = differing(2 * top) * 3 // 2 + 1
+        bound = differing(size + min(top, size * 100 // percent))
         salt = mixed(np.array([top], np.uint64))
         part = ((ngrams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        sums = np.add.reduceat(mixed(ngrams ^ salt), first)
-        keys.append(mixed(sums + part[first] * np.uint64(BASE)))
-        if parts - len(first) >= parts - differing:
+        found = mixed(np.add.reduceat(mixed(ngrams ^ salt), first) + part[first] * np.uint64(BASE))
+        kept = bound + 1 + bound // 8
+        if len(first) > kept:
+            fullness = np.minimum(np.diff(first, append=size), 255).astype(np.uint64)
+            rank = (fullness << np.uint64(56)) | (found >> np.uint64(8))
+            found = found[np.argpartition(rank, len(first) - kept)[len(first) - kept:]]
+        keys.append(found)
+        if len(first) <= bound:
             # So many parts are empty that similar sets might agree on empty ones only. They share one
             # of the first n-grams, in the order of the hashes.
-            keys.append(mixed(ngrams[:len(ngrams) - -(-percent * len(ngrams) // 100) + 1] + salt))
-    return np.unique(np.concatenate(keys))
+            keys.append(mixed(ngrams[:size - -(-percent * size // 100) + 1] + salt))
+        shared.append(max(1, min(least, len(first) - bound)))
+    return np.concatenate(keys), min(shared)
 
 
 def signed(value: np.ndarray) -> np.ndarray:
     return value.view(np.int64)
 
 
-def describe(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, keys) of every document; without words, the last two are null."""
+def set_hash(ngrams: np.ndarray) -> int:
+    """One number for a set of n-grams; equal sets have equal ones."""
+    return int(signed(mixed(np.sum(mixed(ngrams), keepdims=True)))[0])
+
+
+def describe(documents: DataFrame, width: int) -> DataFrame:
+    """(doc_id, n_shingles, set_id) of every document; without words, the last is null."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part, rows = batch.slice(start, 500), []
-                for text in part["text"]:
-                    ngrams = ngram_set(text.as_py(), width)
-                    rows.append((len(ngrams), int(signed(mixed(np.sum(mixed(ngrams), keepdims=True)))[0]),
-                                 signed(part_keys(ngrams, percent))) if len(ngrams) else (0, None, None))
-                counts, ids, keys = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(counts, pa.int64()), pa.array(ids, pa.int64()),
-                     pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "keys"])
+            found = [(len(s), set_hash(s) if len(s) else None)
+                     for s in (ngram_set(text.as_py(), width) for text in batch["text"])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([n for n, _ in found], pa.int64()), pa.array([i for _, i in found], pa.int64())],
+                ["doc_id", "n_shingles", "set_id"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        sets, f"doc_id {kind}, n_shingles long, set_id long, keys array<long>")
+    return documents.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, n_shingles long, set_id long")
+
+
+def keyed_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """(set_id, key, least): a row for each key of a document's set, with how many keys a similar set shares."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                ids, keys, least = [], [], []
+                for text in batch["text"].slice(start, 200):
+                    ngrams = ngram_set(text.as_py(), width)
+                    if len(ngrams):
+                        found, shared = part_keys(ngrams, percent)
+                        ids.append(np.full(len(found), set_hash(ngrams)))
+                        keys.append(signed(found))
+                        least.append(np.full(len(found), shared, np.int32))
+                if ids:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(c)) for c in (ids, keys, least)], ["set_id", "key", "least"])
+
+    return documents.select("text").mapInArrow(rows, "set_id long, key long, least int")
 
 
 def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link the sets of each key, in a table sorted by key, to the first of them."""
-    key, hub = None, None
+    """Link all sets that share a key, in a table sorted by key, to the first of them, itself included."""
+    last = None  # the last key, its first set, that set's `least`, and whether it has been linked
     for batch in batches:
-        keys, sets = batch["key"].to_numpy(), batch["set_id"].to_numpy()
+        keys, sets, least = (batch[c].to_numpy() for c in ("key", "set_id", "least"))
         if not len(keys):
             continue
-        first = np.concatenate([[keys[0] != key], keys[1:] != keys[:-1]])
+        if last is not None and last[0] == keys[0] and not last[3]:
+            # The first set waited for a second one at the end of the batch before.
+            keys, sets, least = (np.concatenate([[v], c]).astype(c.dtype) for v, c in zip(last[:3], (keys, sets, least)))
+            last = None
+        first = np.concatenate([[last is None or keys[0] != last[0]], keys[1:] != keys[:-1]])
         at = np.maximum.accumulate(np.where(first, np.arange(len(keys)), -1))
-        hubs = np.where(at < 0, hub if hub is not None else 0, sets[at])
-        key, hub = keys[-1], hubs[-1]
-        apart = hubs != sets
-        yield pa.RecordBatch.from_arrays([pa.array(sets[apart]), pa.array(hubs[apart])], ["a", "b"])
+        hubs = np.where(at < 0, last[1] if last else 0, sets[at])
+        several = ~first | np.append(~first[1:], False)
+        last = (keys[-1], hubs[-1], least[-1], bool(several[-1]))
+        if several.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c[several]) for c in (sets, hubs, least)], ["a", "b", "least"])
+
+
+def candidate_families(keyed: DataFrame) -> DataFrame:
+    """(node, component) for the sets that share enough keys with others to be similar to one.
+
+    Documents that only quote the same passage share few keys and are left out here, however many they are.
+    """
+    keyed = keyed.repartition("key").sortWithinPartitions("key")
+    shared = stored(keyed.mapInArrow(stars, "a long, b long, least int").groupBy("a", "b").agg(
+        F.count("*").alias("keys"), F.max("least").alias("least")), "shared-keys")
+    enough = stored(shared.groupBy("a").agg(F.sum("keys").alias("keys"), F.max("least").alias("least")).where(
+        "keys >= least").select("a"), "candidates")
+    families = connected(shared.join(enough, "a", "left_semi").select("a", "b"))
+    return families.join(enough, families["node"] == enough["a"], "left_semi")
 
 
 def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -187,13 +241,19 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
             yield from ((int(numbers[i]), int(numbers[root])) for i in np.flatnonzero(reached) if i != root)
 
 
-def family_links(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between the sets of each family; `members` has family, set_id, n_shingles and text."""
-    totals = members.groupBy("family").agg(F.greatest(
+def family_links(documents: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between the sets of each family; `members` has doc_id, set_id, n_shingles and family.
+
+    Texts move only once it is known into how many blocks their family is cut.
+    """
+    totals = members.groupBy("family").agg(F.count("*").alias("sets"), F.greatest(
         F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"))
+    placed = stored(members.join(totals.where("sets > 1"), "family").select(
+        "doc_id", "set_id", "family", "blocks"), "blocks")
     own = F.pmod("set_id", F.col("blocks"))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = members.join(totals, "family").select("family", "set_id", "text", own.alias("own"), others.alias("other"))
+    dealt = documents.join(small_or_whole(placed), "doc_id").select(
+        "family", "set_id", "text", own.alias("own"), others.alias("other"))
     task = dealt.select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "text")
     keys = ["family", "i", "j"]
 
@@ -201,8 +261,14 @@ def family_links(members: DataFrame, width: int, percent: int) -> DataFrame:
         rows = (row for batch in batches for row in zip(
             zip(*[batch[k].to_pylist() for k in keys]), batch["set_id"].to_pylist(), batch["text"]))
         for _, group in groupby(rows, lambda row: row[0]):
-            ids, sets = zip(*[(set_id, ngram_set(text.as_py(), width)) for _, set_id, text in group])
-            found = [(ids[a], ids[b]) for a, b in linked(list(sets), percent)] if len(ids) > 1 else []
+            sets = {}
+            for _, set_id, text in group:
+                if set_id not in sets:
+                    ngrams = ngram_set(text.as_py(), width)
+                    if set_hash(ngrams) == set_id:  # else another text that repeats the id
+                        sets[set_id] = ngrams
+            ids = list(sets)
+            found = [(ids[a], ids[b]) for a, b in linked(list(sets.values()), percent)] if len(ids) > 1 else []
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
@@ -224,17 +290,16 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, i
     that repeat one stay. No pair is missed, however large a group of copies is.
     """
     documents = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    described = stored(describe(documents, width, percent), "ngram-sets")
+    described = stored(describe(documents, width), "ngram-sets")
     first = stored(described.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
     # Of equal sets only the first one's keys go on.
-    distinct = described.join(small_or_whole(first.select("doc_id")), "doc_id", "left_semi")
-    keyed = distinct.select("set_id", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key")
-    families = connected(keyed.mapInArrow(stars, "a long, b long"))
+    distinct = documents.join(small_or_whole(first.select("doc_id")), "doc_id", "left_semi")
+    families = candidate_families(keyed_sets(distinct, width, percent))
 
     members = stored(first.join(families, first["set_id"] == families["node"]).select(
         "doc_id", "set_id", "n_shingles", F.col("component").alias("family")), "families")
-    groups = connected(family_links(documents.join(small_or_whole(members), "doc_id").dropDuplicates(["set_id"]), width, percent))
+    groups = connected(family_links(documents, members, width, percent))
 
     named = first.join(groups, first["set_id"] == groups["node"]).select("set_id", "component", "doc_id")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -25,6 +25,18 @@ def test_bpe_equals_the_tokenizers_library():
     assert encoder.encode([None]) == [b""]
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_the_keys_that_the_bound_promises(percent):
+    rng = np.random.default_rng(5)
+    for size in np.exp(rng.uniform(0, 7, 3000)).astype(int):
+        one = rng.integers(0, 1 << 64, size, np.uint64)
+        common = size - int(rng.integers(0, size * (100 - percent) // 100 + 1))
+        added = max(0, common * 100 // percent - size)  # as many as the similarity allows
+        other = np.concatenate([one[size - common:], rng.integers(0, 1 << 64, added, np.uint64)])
+        (a, least_a), (b, least_b) = (ngram_join.part_keys(np.unique(s), percent) for s in (one, other))
+        assert len(np.intersect1d(a, b)) >= max(least_a, least_b)
+
+
 @pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
 def test_ngram_join_misses_no_link(spark, width, percent):
     rng = random.Random(width)
