@@ -19,11 +19,12 @@ HINTS = {"assign": "(?i)(?:passw|secret|token|api_?key)", "access": "AKIA[A-Z0-9
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Character classes, narrowest first, with the bits per character from which a window is suspicious.
-CLASSES = (("[0-9]+", 9.0), ("[0-9a-fA-F]+", 3.3), ("(?=.*[0-9])[A-Z0-9]+", 3.6),
-           ("(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+", 3.8))
+#: Letters in mixed case have a capital that fewer than two small ones follow; else they are joined words.
+CLASSES = (("[0-9]+", 9.0), ("[0-9a-fA-F]+", 3.3), ("(?=.*[0-9])[A-Z0-9]+", 3.6), ("(?=.*[0-9])[a-z0-9]+", 3.4),
+           ("(?=.*[a-z])(?=.*[A-Z][a-z]?(?:[A-Z]|$))[A-Za-z]+", 3.6), ("(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+", 3.8))
 #: Harmless strings that look random: identifiers, published checksums' prefixes, placeholders, paths.
 ALLOWED = (r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|sha(1|256|512)-.*|.*(example|sample|placeholder|xxxx|test).*"
-           r"|(/?[a-z_-]+)+")
+           r"|(?-i:[a-z/_-]+)")
 
 
 def matches(text: Column, pattern: str, group: int, least: int) -> Column:
@@ -59,26 +60,32 @@ def highest_entropy(candidate: Column) -> Column:
     The window's character counts are kept while it slides: one character enters and one leaves,
     and only their terms of the sum over c * log2(c) change.
     """
-    letters = F.split(candidate, "")
-    symbols = F.array_distinct(letters)
     term = lambda count: F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
 
-    def step(state, i):
-        entering = F.array_position(symbols, F.substring(candidate, i, F.lit(1)))
-        leaving = F.when(i > WINDOW, F.array_position(symbols, F.substring(candidate, i - WINDOW, F.lit(1)))).otherwise(0)
-        moved = F.when(entering == leaving, state["counts"]).otherwise(F.transform(
-            state["counts"], lambda c, k: c + (k + 1 == entering).cast("int") - (k + 1 == leaving).cast("int")))
-        more, less = F.get(state["counts"], (entering - 1).cast("int")), F.get(state["counts"], (leaving - 1).cast("int"))
-        change = F.when(entering == leaving, 0.0).otherwise(
-            term(more + 1) - term(more) + F.coalesce(term(less - 1) - term(less), F.lit(0.0)))
-        total = state["total"] + change
-        return F.struct(moved.alias("counts"), total.alias("total"), F.when(i >= WINDOW, F.least(
-            state["least"], total)).otherwise(state["least"]).alias("least"))
-
-    start = F.struct(F.transform(symbols, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(1e9).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(candidate)), start, step,
-                       lambda state: F.log2(F.lit(float(WINDOW))) - state["least"] / WINDOW)
+    def highest(known):
+        letters, symbols = known["letters"], known["symbols"]
+
+        def step(state, i):
+            entering = F.array_position(symbols, F.get(letters, i - 1))
+            leaving = F.when(i > WINDOW, F.array_position(symbols, F.get(letters, i - WINDOW - 1))).otherwise(0)
+            moved = F.when(entering == leaving, state["counts"]).otherwise(F.transform(
+                state["counts"], lambda c, k: c + (k + 1 == entering).cast("int") - (k + 1 == leaving).cast("int")))
+            more, less = F.get(state["counts"], (entering - 1).cast("int")), F.get(state["counts"], (leaving - 1).cast("int"))
+            change = F.when(entering == leaving, 0.0).otherwise(
+                term(more + 1) - term(more) + F.coalesce(term(less - 1) - term(less), F.lit(0.0)))
+            total = state["total"] + change
+            return F.struct(moved.alias("counts"), total.alias("total"), F.when(i >= WINDOW, F.least(
+                state["least"], total)).otherwise(state["least"]).alias("least"))
+
+        start = F.struct(F.transform(symbols, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("total"),
+                         F.lit(1e9).alias("least"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(letters)), start, step,
+                           lambda state: F.log2(F.lit(float(WINDOW))) - state["least"] / WINDOW)
+
+    # As an element of an array the letters are split once, not again for each window.
+    letters = F.transform(F.array(F.split(candidate, "")), lambda x: F.struct(
+        x.alias("letters"), F.array_distinct(x).alias("symbols")))
+    return F.get(F.transform(letters, highest), F.lit(0))
 
 
 def suspicious(candidate: Column) -> Column:
