@@ -22,9 +22,13 @@ WINDOW = 20
 #: Letters in mixed case have a capital that fewer than two small ones follow; else they are joined words.
 CLASSES = (("[0-9]+", 9.0), ("[0-9a-fA-F]+", 3.3), ("(?=.*[0-9])[A-Z0-9]+", 3.6), ("(?=.*[0-9])[a-z0-9]+", 3.4),
            ("(?=.*[a-z])(?=.*[A-Z][a-z]?(?:[A-Z]|$))[A-Za-z]+", 3.6), ("(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+", 3.8))
-#: Harmless strings that look random: identifiers, published checksums' prefixes, placeholders, paths.
-ALLOWED = (r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|sha(1|256|512)-.*|.*(example|sample|placeholder|xxxx|test).*"
-           r"|(?-i:[a-z/_-]+)")
+#: A stretch between separators. It's measured by itself too, as its class can be narrower than the whole string's.
+PART = "[A-Za-z0-9]{20,}"
+#: Harmless whole strings that look random: identifiers and published checksums.
+ALLOWED = (r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|sha1-([0-9a-f]{40}|[a-z0-9+/]{27}=)"
+           r"|sha256-([0-9a-f]{64}|[a-z0-9+/]{43}=)|sha512-([0-9a-f]{128}|[a-z0-9+/]{86}==)")
+#: Words that mark a made-up value, if they stand alone between separators. Windows don't reach across them.
+PLACEHOLDER = "(?i)(?<![a-z0-9])(?:example|sample|placeholder|test|x{4,})(?![a-z0-9])"
 
 
 def matches(text: Column, pattern: str, group: int, least: int) -> Column:
@@ -89,12 +93,28 @@ def highest_entropy(candidate: Column) -> Column:
 
 
 def suspicious(candidate: Column) -> Column:
-    """Whether some window of a string is too random for its character class, and it isn't allowed."""
-    limit = F.lit(None).cast("double")
-    for pattern, bits in reversed(CLASSES):
-        limit = F.when(candidate.rlike(f"^(?:{pattern})$"), F.lit(bits)).otherwise(limit)
-    return F.when(limit.isNull() | candidate.rlike(f"^(?:{ALLOWED})$"), False).otherwise(
-        highest_entropy(candidate) >= limit)
+    """Whether some window of a string, between placeholder words, is too random for its character class."""
+    def random(stretch):
+        limit = F.lit(None).cast("double")
+        for pattern, bits in reversed(CLASSES):
+            limit = F.when(stretch.rlike(f"^(?:{pattern})$"), F.lit(bits)).otherwise(limit)
+        return F.when((F.length(stretch) < WINDOW) | limit.isNull(), False).otherwise(highest_entropy(stretch) >= limit)
+
+    return F.exists(F.split(candidate, PLACEHOLDER), random)
+
+
+def with_random(df: DataFrame) -> DataFrame:
+    """Add `random`, the (start, end) of high-entropy strings in `text`: whole ones with their separators, or else parts."""
+    text = F.coalesce("text", F.lit(""))
+    cut = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
+    found = lambda pattern: F.when(text.rlike(pattern), matches(text, pattern, 0, WINDOW)).otherwise(
+        F.array().cast("array<struct<start:int,end:int>>"))
+    around = lambda s, w: (w["start"] <= s["start"]) & (s["end"] <= w["end"])
+    df = df.withColumn("strings", F.filter(found(CANDIDATE), lambda s: ~cut(s).rlike(f"^(?:{ALLOWED})$")))
+    df = df.withColumn("random", F.filter("strings", lambda s: suspicious(cut(s))))
+    df = df.withColumn("others", F.array_except("strings", "random"))
+    parts = F.filter(found(PART), lambda s: F.exists("others", lambda w: around(s, w) & (w != s)) & suspicious(cut(s)))
+    return df.withColumn("random", F.concat("random", parts)).drop("strings", "others")
 
 
 def with_spans(df: DataFrame) -> DataFrame:
@@ -103,11 +123,7 @@ def with_spans(df: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
     found = [F.when(text.rlike(HINTS[kind]), tagged(matches(text, pattern, group, least), order, kind)).otherwise(none)
              for order, (kind, pattern, group, least) in enumerate(FORMATS)]
-    random = F.when(text.rlike(CANDIDATE), F.filter(
-        matches(text, CANDIDATE, 0, WINDOW),
-        lambda s: suspicious(F.substring(text, s["start"] + 1, s["end"] - s["start"])))).otherwise(
-            F.array().cast("array<struct<start:int,end:int>>"))
-    df = df.withColumn("base", F.array_sort(F.concat(*found))).withColumn("random", random)
+    df = with_random(df.withColumn("base", F.array_sort(F.concat(*found))))
     apart = F.filter("random", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return df.withColumn("spans", F.array_sort(F.concat("base", tagged(apart, len(FORMATS), "entropy")))).drop("random")
 
