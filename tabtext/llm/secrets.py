@@ -124,13 +124,16 @@ def with_spans(df: DataFrame) -> DataFrame:
     found = [F.when(text.rlike(HINTS[kind]), tagged(matches(text, pattern, group, least), order, kind)).otherwise(none)
              for order, (kind, pattern, group, least) in enumerate(FORMATS)]
     df = with_random(df.withColumn("base", F.array_sort(F.concat(*found))))
-    apart = F.filter("random", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return df.withColumn("spans", F.array_sort(F.concat("base", tagged(apart, len(FORMATS), "entropy")))).drop("random")
+    # How far the known formats, in the order of their starts, cover a string without a gap.
+    covered = lambda s: F.aggregate("base", s["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(
+        at, b["end"])).otherwise(at)) >= s["end"]
+    more = F.filter("random", lambda s: ~covered(s))
+    return df.withColumn("spans", F.array_sort(F.concat("base", tagged(more, len(FORMATS), "entropy")))).drop("random")
 
 
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document with its secrets: `base` has those of known formats, `spans` also the
-    high-entropy strings outside them. A null text is empty; repeated rows stay; nothing is shuffled."""
+    high-entropy strings that those don't cover in full. A null text is empty; repeated rows stay; nothing is shuffled."""
     df = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     return with_spans(df).drop("text")
 
