@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tabtext.llm.rows import read
+from tabtext.llm.rows import read, stored
 
 #: State 0 is the start; the others are the role of the last turn.
 ROLES = ("start", "system", "user", "assistant")
@@ -101,19 +101,45 @@ def repaired(roles: list[str | None], texts: list[str | None], first: int, last:
     return cost, actions, "".join(out) + ("<|end|>\n" if ends else "")
 
 
+def in_parts(turns: DataFrame) -> DataFrame:
+    """(conv_id, part, turns): the ordered turns of each conversation, cut after every 1000 rows.
+
+    Turns of longer conversations are sorted across all tasks. Equal rows are told apart by a running
+    number, so that no conversation, turn number or text has to fit into one task.
+    """
+    order = ["turn", "role", "text"]
+    gathered = F.array_sort(F.collect_list(F.struct(*order))).alias("turns")
+    whole = lambda rows: rows.groupBy("conv_id").agg(gathered).select("conv_id", F.lit(0).cast("long").alias("part"), "turns")
+    sizes = turns.groupBy("conv_id").count().where(F.col("count") > PART_TURNS)
+    long = stored(sizes.select(F.col("conv_id").alias("long_id")), "long-conversations")
+    if long.isEmpty():
+        return whole(turns)
+    is_long = turns["conv_id"].eqNullSafe(long["long_id"])
+    keys = ["conv_id", *order, "copy"]
+    rows = turns.join(long, is_long, "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    # The number of a row has its task in the upper bits and counts the task's rows, in order, in the lower 33.
+    rows = stored(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select(
+        "conv_id", *order, F.monotonically_increasing_id().alias("place")), "long-turns")
+    rows = rows.withColumn("task", F.shiftright("place", 33))
+    before = Window.partitionBy("conv").orderBy("in_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = rows.groupBy(F.col("conv_id").alias("conv"), F.col("task").alias("in_task")).agg(
+        F.min("place").alias("first"), F.count("*").alias("size"))
+    runs = runs.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    placed = rows.join(runs, rows["conv_id"].eqNullSafe(runs["conv"]) & (rows["task"] == runs["in_task"]))
+    part = F.floor((F.col("place") - F.col("first") + F.col("offset")) / PART_TURNS).alias("part")
+    return whole(turns.join(long, is_long, "left_anti")).unionByName(placed.groupBy("conv_id", part).agg(gathered))
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """Repair and render conversations given as rows of (conv_id, turn, role, text).
 
-    One row for each conversation, or for each 1000 turn numbers of a longer one: `conv_id`, `part`,
+    One row for each conversation, or for every 1000 turns of a longer one: `conv_id`, `part`,
     `n_turns`, `cost`, `actions` (one for each turn) and `rendered`; the parts of a conversation, in
     order, make up its text. Turns are ordered by number, role and text, nulls first, and repeated rows
     are turns of their own, which merge. Unknown and null roles take the cheapest legal role. Null texts
     are empty. Null conversation ids are one conversation.
     """
-    part = F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS).alias("part")
-    ordered = F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
-    parts = turns.groupBy("conv_id", part).agg(ordered.alias("turns"))
-    parts = parts.select("conv_id", "part", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
+    parts = in_parts(turns).select("conv_id", "part", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
 
     @F.pandas_udf("array<long>")
     def costs(roles: pd.Series) -> pd.Series:

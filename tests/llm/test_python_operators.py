@@ -106,6 +106,19 @@ def test_chat_repair(spark):
     assert len(parts) == 3 and sum(p.cost for p in parts) == chat.repaired(roles, texts, 0, last, True)[0]
 
 
+def test_long_chats_are_cut_by_rows(spark):
+    # Made-up turns whose numbers are all null or repeated; many are equal.
+    rows = [(conv, turn, "user", f"t{i % 700:03}" if i % 2 else "same") for conv, turn in ((None, None), (1, 5)) for i in range(3500)]
+    rows += [(2, 7000, "user", "a"), (2, 1, "user", "b")]
+    random.Random(3).shuffle(rows)
+    found = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    for conv in (None, 1, 2):
+        parts = sorted((r for r in found if r.conv_id == conv), key=lambda r: r.part)
+        assert [r.n_turns for r in parts] == ([2] if conv == 2 else [1000, 1000, 1000, 500])
+        texts = [r[3] for r in sorted((r for r in rows if r[0] == conv), key=lambda r: (r[1] or 0, r[3]))]
+        assert "".join(r.rendered for r in parts) == "<|user|>\n" + "\n".join(texts) + "<|end|>\n"
+
+
 def test_warc_round_trip(spark, scratch):
     long = "<p>é WARC/1.1\r\n\r\n</p>" * 9000
     pages = {1: None, 2: "", 3: "small", 4: "small", 5: long, 6: long, 7: "x" * 1000, 8: long + "!"}
