@@ -36,34 +36,35 @@ def spread(*columns: Column | str) -> Column:
 
 
 def shard(documents: DataFrame, n_shards: int = 16, seed: int = 0, id_column: str = "doc_id",
-          source_column: str = "source") -> DataFrame:
-    """One row per document: `doc_id`, `shard` and `slot`, its place in the shard, from 0 without gaps.
+          source_column: str = "source", carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: `doc_id`, the carried columns, `shard` and `slot`, its place in the shard, from 0
+    without gaps.
 
     Shards' row counts differ by one at most, and so do, nearly, those of each source. Null sources
-    are one source. Repeated ids each get a place; which copy gets which doesn't matter, as only
-    ids are dealt out.
+    are one source. Null and repeated ids each get a place; carried columns, which must be sortable,
+    tell the copies apart.
     """
-    rows = documents.select(F.col(id_column).alias("doc_id"),
-                            F.xxhash64(source_column).alias("source"))
-    rows = rows.withColumn("draw", spread(F.lit(seed), "doc_id"))
-    placed = ranked(rows, "source", "draw", "doc_id", "rank")
+    row = F.struct(F.col(id_column).alias("doc_id"), *carried).alias("row")
+    rows = documents.select(row, F.xxhash64(source_column).alias("source"))
+    rows = rows.withColumn("draw", spread(F.lit(seed), "row.doc_id"))
+    placed = ranked(rows, "source", "draw", "row", "rank")
     sizes = rows.groupBy("source").agg(F.count("*").alias("size"))
     # A source's rows start at a random phase: small sources would else all meet at the same places.
     mixed = placed.join(sizes, "source").select(
-        "doc_id", ((F.col("rank") + spread(F.lit(seed), "source")) / F.col("size")).alias("fraction"))
-    ordered = ranked(mixed, None, "fraction", "doc_id", "position")
+        "row", ((F.col("rank") + spread(F.lit(seed), "source")) / F.col("size")).alias("fraction"))
+    ordered = ranked(mixed, None, "fraction", "row", "position")
     total = F.lit(documents.count())
     number = F.floor(F.col("position") * n_shards / total)
     first = F.ceil(number * total / n_shards)
-    return ordered.select("doc_id", number.cast("int").alias("shard"), (F.col("position") - first).alias("slot"))
+    return ordered.select("row.*", number.cast("int").alias("shard"), (F.col("position") - first).alias("slot"))
 
 
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Put every document into one of 16 shards, with its size and checksum for the shard writers."""
     documents = read(spark, folder, "documents")
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    facts = documents.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+    facts = documents.select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
                              F.crc32(text).alias("text_crc32"))
-    return facts.join(shard(documents), "doc_id").select(
+    return shard(facts, carried=("size", "text_crc32")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
