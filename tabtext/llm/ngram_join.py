@@ -52,14 +52,22 @@ def mixed(h: np.ndarray) -> np.ndarray:
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash for each word, from sums over the bytes; long texts are taken in pieces that end at a blank."""
     data, found, at = (text or "").encode("utf-8", "replace").translate(NORMAL), [], 0
+    begun, length = np.zeros(1, np.uint64), 0  # the sum and length so far of a word that goes on in the next piece
     while at < len(data):
         end = len(data) if len(data) - at <= PIECE else data.rfind(b" ", at, at + PIECE)
-        if end <= at:  # a word longer than a piece is hashed as its parts
+        if end <= at:  # a word longer than a piece
             end = at + PIECE
         piece = np.frombuffer(data, np.uint8, end - at, at)
         edges = np.flatnonzero(np.diff(np.concatenate([[False], piece != 32, [False]])))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTERS[piece] * POWERS[:len(piece)], dtype=np.uint64)])
-        found.append(mixed((sums[edges[1::2]] - sums[edges[::2]]) * INVERSES[edges[::2]]))
+        words = (sums[edges[1::2]] - sums[edges[::2]]) * INVERSES[edges[::2]]
+        if length:
+            words[:1] = words[:1] * np.uint64(pow(BASE, length, 1 << 64)) + begun
+        if end < len(data) and data[end] != 32 and data[end - 1] != 32:
+            begun, length, words = words[-1:], length * int(edges[-2] == 0) + int(edges[-1] - edges[-2]), words[:-1]
+        else:
+            length = 0
+        found.append(mixed(words))
         at = end
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 

@@ -119,6 +119,14 @@ def test_long_chats_are_cut_by_rows(spark):
         assert "".join(r.rendered for r in parts) == "<|user|>\n" + "\n".join(texts) + "<|end|>\n"
 
 
+def test_words_longer_than_a_piece(monkeypatch):
+    texts = ["a" * 40 + "b", "x " + "cd" * 30 + " e  " + "f" * 16 + " " + "g" * 17, " " + "h" * 33 + " i", "j" * 15 + " " + "k" * 50]
+    whole = [ngram_join.word_hashes(t) for t in texts]
+    monkeypatch.setattr(ngram_join, "PIECE", 16)
+    for text, expected in zip(texts, whole):
+        assert len(expected) == len(text.split()) and np.array_equal(ngram_join.word_hashes(text), expected)
+
+
 def test_warc_round_trip(spark, scratch):
     long = "<p>é WARC/1.1\r\n\r\n</p>" * 9000
     pages = {1: None, 2: "", 3: "small", 4: "small", 5: long, 6: long, 7: "x" * 1000, 8: long + "!"}
