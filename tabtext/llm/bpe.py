@@ -15,6 +15,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -48,13 +49,17 @@ class WordBpe:
     def __init__(self, definition: str):
         tokenizer = json.loads(definition)
         self.ids = tokenizer["model"]["vocab"] | {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
-        self.tokens = {i: token for token, i in self.ids.items()}
+        self.tokens = [b""] * (max(self.ids.values()) + 1)
+        for token, i in self.ids.items():
+            self.tokens[i] = token.encode()
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(tokenizer["model"]["merges"])}
         self.special = re.compile("(" + "|".join(re.escape(t["content"]) for t in tokenizer["added_tokens"]) + ")")
         self.letters = dict(enumerate(byte_letters()))
         pairs = sorted((self.ids[left] << 20 | self.ids[right], rank, self.ids[left + right])
                        for (left, right), rank in self.ranks.items())
         self.pair_keys, self.pair_ranks, self.pair_ids = np.array(pairs, np.int64).T.copy()
+        # The id of each byte, inside a word and at its end.
+        self.byte_ids = np.array([[self.ids[letter + end] for letter in byte_letters()] for end in ("", WORD_END)], np.int64)
         self.pieces: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {"": b""}
 
@@ -64,15 +69,18 @@ class WordBpe:
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return at, np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NO_RANK)
 
-    def merge_words(self, words: list[str]) -> list[bytes]:
-        """Token ids of words of one length, given as the letters of their bytes."""
-        parts = np.array([[*map(self.ids.__getitem__, w[:-1]), self.ids[w[-1] + WORD_END]] for w in words], np.int64)
+    def merge_words(self, words: list[str], length: int) -> list[bytes]:
+        """Token ids of words that all have `length` bytes in UTF-8."""
+        letters = np.frombuffer("".join(words).encode(), np.uint8).reshape(-1, length)
+        parts = self.byte_ids[0][letters]
+        parts[:, -1] = self.byte_ids[1][letters[:, -1]]
         ranks = self.pair_numbers(parts[:, :-1], parts[:, 1:])[1]
         rows, done = np.arange(len(words)), [b""] * len(words)
         while True:
             merging = ranks.min(axis=1) < NO_RANK if ranks.shape[1] else np.zeros(len(rows), bool)
-            for row, ids in zip(rows[~merging], parts[~merging].astype("<u4")):
-                done[row] = ids.tobytes()
+            ended, size = parts[~merging].astype("<u4").tobytes(), 4 * parts.shape[1]
+            for i, row in enumerate(rows[~merging].tolist()):
+                done[row] = ended[i * size:i * size + size]
             rows, parts, ranks = rows[merging], parts[merging], ranks[merging]
             if not len(rows):
                 break
@@ -111,26 +119,25 @@ class WordBpe:
             offer(i)
         return [p for p in parts if p is not None]
 
-    def learn(self, runs: set[str]) -> None:
+    def learn(self, runs: list[str]) -> None:
         """Encode runs without white space, all new words of a length at once."""
-        words, by_length = {}, defaultdict(list)
-        for run in runs:
+        text = "\n".join(runs)
+        if not text.isascii():
             # Only the capital sigma has a lower case that depends on its neighbours.
-            lower = (run if run.isascii() else unicodedata.normalize("NFC", run).replace("\u03a3", "\u03c3")).lower()
-            words[run] = [lower] if lower.isalpha() else PIECE.findall(lower)
-        for piece in {piece for pieces in words.values() for piece in pieces} - self.pieces.keys():
-            plain = piece.isascii() and piece.isprintable()
-            word = piece if plain else piece.encode().decode("latin-1").translate(self.letters)
-            by_length[len(word)].append((piece, word))
-        for length, group in by_length.items():
-            pieces, letters = zip(*group)
+            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
+        cut = [[run] if run.isalpha() else PIECE.findall(run) for run in text.lower().split("\n")]
+        by_length = defaultdict(list)
+        for piece in set(chain.from_iterable(cut)) - self.pieces.keys():
+            by_length[len(piece) if piece.isascii() else len(piece.encode())].append(piece)
+        for length, pieces in by_length.items():
             if length > SCANNED_LENGTH:
+                letters = [piece.encode().decode("latin-1").translate(self.letters) for piece in pieces]
                 found = [np.array([self.ids[p] for p in self.merged_by_heap(w)], "<u4").tobytes() for w in letters]
             else:
-                found = self.merge_words(list(letters))
+                found = self.merge_words(pieces, length)
             self.pieces.update(zip(pieces, found))
-        for run, pieces in words.items():
-            self.runs[run] = b"".join([self.pieces[piece] for piece in pieces])
+        known = self.pieces.__getitem__
+        self.runs.update(zip(runs, [known(p[0]) if len(p) == 1 else b"".join(map(known, p)) for p in cut]))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of whole texts, as little-endian unsigned 32-bit integers; null is an empty text."""
@@ -139,8 +146,10 @@ class WordBpe:
             split = [[self.split_runs(part) if n % 2 == 0 else self.ids[part]
                       for n, part in enumerate(self.special.split(text or ""))] for text in texts[start:start + GROUP]]
             if len(self.runs) > REMEMBERED:
-                self.pieces, self.runs = {}, {"": b""}
-            self.learn({run for parts in split for part in parts[::2] for run in part} - self.runs.keys())
+                self.runs = {"": b""}
+            if len(self.pieces) > REMEMBERED:
+                self.pieces = {}
+            self.learn(list({run for parts in split for part in parts[::2] for run in part} - self.runs.keys()))
             known = self.runs.__getitem__
             found += [b"".join([b"".join(map(known, part)) if isinstance(part, list) else part.to_bytes(4, "little")
                                 for part in parts]) for parts in split]
@@ -150,9 +159,9 @@ class WordBpe:
     def split_runs(text: str) -> list[str]:
         return re.split(f"[{SPACE}]+", text) if re.search("[\x1c-\x1f]", text) else text.split()
 
-    def decode(self, ids: bytes | None) -> str:
-        """The tokens of a sequence, joined by spaces, as the tokenizer file names no decoder."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+    def decode(self, ids: bytes | None) -> bytes:
+        """The tokens of a sequence in UTF-8, joined by spaces, as the tokenizer file names no decoder."""
+        return b" ".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -178,11 +187,11 @@ def encoded(text: Column, definition: str) -> Column:
 
 def decoded(ids: Column, definition: str) -> Column:
     """The text of a column of encoded token ids."""
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def decode(sequences: pd.Series) -> pd.Series:
         return sequences.map(encoder(definition).decode)
 
-    return decode(ids)
+    return decode(ids).cast("string")
 
 
 def encode_documents(documents: DataFrame, definition: str, id_column: str = "doc_id",
@@ -199,4 +208,4 @@ def tokenize_corpus(spark: SparkSession, folder: str) -> DataFrame:
     tokens = encode_documents(read(spark, folder, "documents"), definition)
     return tokens.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode(decoded(F.col("token_ids"), definition), "UTF-8"), 256).alias("decoded_sha256"))
+        F.sha2(decoded(F.col("token_ids"), definition), 256).alias("decoded_sha256"))

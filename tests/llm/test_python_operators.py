@@ -21,7 +21,7 @@ def test_bpe_equals_the_tokenizers_library():
     for text, ids in zip(texts, encoder.encode(texts)):
         expected = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == expected
-        assert encoder.decode(ids) == library.decode(expected, skip_special_tokens=False)
+        assert encoder.decode(ids).decode() == library.decode(expected, skip_special_tokens=False)
     assert encoder.encode([None]) == [b""]
 
 
