@@ -15,7 +15,6 @@ import re
 import unicodedata
 from collections import defaultdict
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -125,9 +124,10 @@ class WordBpe:
         if not text.isascii():
             # Only the capital sigma has a lower case that depends on its neighbours.
             text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
-        cut = [[run] if run.isalpha() else PIECE.findall(run) for run in text.lower().split("\n")]
+        lower = text.lower().split("\n")
+        cut = {run: PIECE.findall(run) for run in set(lower) if not run.isalpha()}
         by_length = defaultdict(list)
-        for piece in set(chain.from_iterable(cut)) - self.pieces.keys():
+        for piece in (set(lower) - cut.keys()).union(*cut.values()) - self.pieces.keys():
             by_length[len(piece) if piece.isascii() else len(piece.encode())].append(piece)
         for length, pieces in by_length.items():
             if length > SCANNED_LENGTH:
@@ -137,7 +137,7 @@ class WordBpe:
                 found = self.merge_words(pieces, length)
             self.pieces.update(zip(pieces, found))
         known = self.pieces.__getitem__
-        self.runs.update(zip(runs, [known(p[0]) if len(p) == 1 else b"".join(map(known, p)) for p in cut]))
+        self.runs.update(zip(runs, [b"".join(map(known, cut[run])) if run in cut else known(run) for run in lower]))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of whole texts, as little-endian unsigned 32-bit integers; null is an empty text."""
