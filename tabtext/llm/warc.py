@@ -13,13 +13,16 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tabtext.llm.rows import read
+from tabtext.llm.ngram_join import small_or_whole
+from tabtext.llm.rows import read, stored
 from tabtext.sources.tables import work_folder
 
 #: Payloads of at least so many bytes are stored once.
 REVISITED_BYTES = 1000
 SEGMENT_BYTES = 65_536
 CHUNK_BYTES = 16_384
+#: Segments in a file: it stays below 300 MB, as a reader takes each file whole.
+FILE_RECORDS = 4096
 END = "\r\n"
 
 RECORD = pa.schema([
@@ -57,9 +60,10 @@ def write_pages(pages: DataFrame, path: str, id_column: str = "page_id", url_col
     html = F.encode(F.coalesce(html_column, F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), html.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
-    stored_once = rows.where(F.length("payload") >= REVISITED_BYTES).groupBy("digest").agg(
-        F.max("id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = rows.join(stored_once, "digest", "left")
+    # Repeated payloads are found by their digests alone. Payloads only move if very many are repeated.
+    stored_once = stored(rows.where(F.length("payload") >= REVISITED_BYTES).groupBy("digest").agg(
+        F.max("id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
+    rows = rows.join(small_or_whole(stored_once), "digest", "left")
     revisit = F.col("holder").isNotNull() & ~F.col("id").eqNullSafe(F.col("holder"))
 
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -90,7 +94,7 @@ def write_pages(pages: DataFrame, path: str, id_column: str = "page_id", url_col
         line("Content-Length", F.length(body)), F.lit(END))
     # The text writer ends each value with the two line breaks that end a record.
     parts.select(F.concat(F.encode(header, "UTF-8"), body).cast("string").alias("value")).write.option(
-        "lineSep", END * 2).text(path)
+        "lineSep", END * 2).option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def records(content: bytes) -> Iterator[tuple]:
