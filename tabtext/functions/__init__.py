@@ -3,6 +3,7 @@
 from tabtext.functions.categories import code_of_length, repair_from
 from tabtext.functions.numeric import (
     days_between,
+    epoch_date,
     fill_double,
     hours_between_rounded,
     lenient_int,
@@ -18,6 +19,7 @@ __all__ = [
     "code_of_length",
     "days_between",
     "english_stop_words",
+    "epoch_date",
     "fill_double",
     "hours_between_rounded",
     "join_lower",

@@ -61,3 +61,8 @@ def hours_between_rounded(
 def fill_double(c: str | Column, value: float = -1.0) -> Column:
     """NULL becomes `value`; NaN is left alone (unlike ``DataFrame.fillna``)."""
     return F.coalesce(_col(c), F.lit(float(value)))
+
+
+def epoch_date(c: str | Column) -> Column:
+    """UTC calendar date of epoch seconds, by arithmetic (independent of the session zone)."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(_col(c) / 86400).cast("int"))

@@ -28,7 +28,7 @@ from tabtext.plans.campaign_frames import (
     text_field,
     time_features,
 )
-from tabtext.sources.files import write_parquet
+from tabtext.sources.files import path_exists, write_parquet
 from tabtext.sources.tables import job_folder, read_table
 
 LENIENT = "TRY_CAST(regexp_extract(trim({c}), '^([+-]?[0-9]+)([.][0-9]*)?$', 1) AS INTEGER)"
@@ -282,11 +282,15 @@ def require_valid(cleaned: DataFrame) -> None:
         raise CleanedTableInvalid(f"cleaned table breaks: {bad}")
 
 
-def validate_cleaned_campaigns(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the table written by the cleaning job against its guarantees."""
-    written = clean_campaigns(spark, folder)
-    return validate_cleaned(written)
+def written_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table as it lies in storage; the cleaning job runs first if it never has."""
+    path = job_folder(spark, "clean_campaigns", folder) + "/cleaned"
+    return spark.read.parquet(path) if path_exists(spark, path + "/_SUCCESS") else clean_campaigns(spark, folder)
+
 
+def validate_cleaned_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the table written by the cleaning job, as it is now, against its guarantees."""
+    return validate_cleaned(written_campaigns(spark, folder))
 
 
 def latest_snapshot_candidates(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabtext.functions import epoch_date
 from tabtext.operators.metrics import (
     binned_auc,
     classification_report,
@@ -192,7 +193,7 @@ def score_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
     def scored(table: str) -> DataFrame:
         log = read_table(spark, folder, table).where(F.col("probability").between(0, 1))
         return log.dropDuplicates(["score_id"]).select(
-            VERSION, F.date_format("scored_at", "yyyy-MM").alias("month"),
+            VERSION, F.date_format(epoch_date(F.unix_seconds("scored_at")), "yyyy-MM").alias("month"),
             F.least(F.floor(F.round(F.col("probability") * 10, 9)), F.lit(9)).cast("int").alias("bin"))
 
     every = scored("model_scores").unionByName(scored("model_scores_2017"))

@@ -38,9 +38,9 @@ from tabtext.operators.modeling import (
 )
 from tabtext.operators.sampling import holdout_split, spread, stratified_sample, train_test_split
 from tabtext.plans.campaign_frames import CLEAN_COLUMNS, LABEL, clean_campaigns_frame
-from tabtext.plans.cleaning import require_valid
+from tabtext.plans.cleaning import require_valid, written_campaigns
 from tabtext.sources.files import load_model, model_exists, save_model, write_parquet
-from tabtext.sources.tables import ROW_KEY, job_folder, read_table, read_table_with_row_key
+from tabtext.sources.tables import ROW_KEY, job_folder, read_table, read_table_with_row_key, with_row_key
 
 SEED = 1492
 TRAIN_FRACTIONS = {0: 0.9, 1: 0.9}
@@ -101,8 +101,8 @@ def _fit(stages: list, estimator, rows: DataFrame, label: str = LABEL, features:
 def train_evaluate_campaign_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the campaign model on the 90% train split and report test metrics.
 
-    Rows: f1, auc, tp, fp, tn, fn, n_train (rows drawn into train), n_test (test rows
-    scored; rows with a NULL or unseen category are dropped by the indexers).
+    Rows: f1, auc, tp, fp, tn, fn, n_train (rows fitted) and n_test (test rows scored). Rows
+    with a NULL or unseen category are dropped by the indexers and count in neither.
     """
     train, test = campaign_split(spark, folder, validate=True)
     model, n_train = _fit(campaign_feature_stages(), logistic_regression(LABEL), train)
@@ -115,18 +115,15 @@ def model_path(spark: SparkSession, folder: str) -> str:
     return job_folder(spark, "tune_save_campaign_model", folder) + "/model"
 
 
-def tune_save_campaign_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Grid-search penalty x vocabulary cap on a 70/30 hold-out of train, refit, save.
+def tune_campaign_model(train: DataFrame, with_baseline: bool = False) -> tuple[list[dict], dict, PipelineModel, PipelineModel | None]:
+    """Search penalty x vocabulary cap on a 70/30 hold-out of `train` and refit the best setting on all of it.
 
-    Returns one row per setting: reg_param, vocab_size, validation_f1, chosen. The
-    features of the refit on all of train do not depend on the chosen setting, so they
-    are fitted (with the largest cap) while the grid runs; the refit then fits only the
-    regression, on the chosen cap's slice. The refitted model's test metrics are
-    written beside the saved model.
+    Returns every setting's score, the chosen setting, its model and, if asked for, the model without
+    penalty on the largest vocabulary. The features of all of train do not depend on the chosen setting, so
+    they are fitted (with the largest cap) while the grid runs; the refits then fit only regressions.
     """
-    train, test = campaign_split(spark, folder, validate=True)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    table = None
+    table = baseline = None
     try:
         fit_part, score_part = holdout_split(train, HOLDOUT_RATIO, SEED, ROW_KEY)
         with ThreadPoolExecutor(max_workers=1) as pool:
@@ -134,14 +131,27 @@ def tune_save_campaign_model(spark: SparkSession, folder: str) -> DataFrame:
             results = tune_holdout(
                 campaign_feature_stages(VOCABULARY_SIZE), LABEL, fit_part, score_part, len(NUMERIC_FEATURES)
             )
-            feature_model, table, _ = full.result()
+            feature_model, table, n = full.result()
         best = choose_best(results)
         lr = logistic_regression(LABEL, reg_param=best["reg_param"])
-        model = fit_on_features(feature_model, table, lr, best["vocab_size"], len(NUMERIC_FEATURES))
+        model = fit_on_features(feature_model, table, n, lr, best["vocab_size"], len(NUMERIC_FEATURES))
+        if with_baseline:
+            baseline = fit_on_features(feature_model, table, n, logistic_regression(LABEL))
     finally:
         if table is not None:
             table.unpersist()
         train.unpersist()
+    return results, best, model, baseline
+
+
+def tune_save_campaign_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid-search the campaign model on a hold-out of train, refit the best setting, save the model.
+
+    Returns one row per setting: reg_param, vocab_size, validation_f1, chosen. The
+    refitted model's test metrics are written beside the saved model.
+    """
+    train, test = campaign_split(spark, folder, validate=True)
+    results, best, model, _ = tune_campaign_model(train)
     out = job_folder(spark, "tune_save_campaign_model", folder)
     report = evaluate(model.transform(test), LABEL)
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -152,6 +162,32 @@ def tune_save_campaign_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "reg_param double, vocab_size int, validation_f1 double, chosen boolean")
 
 
+def campaign_model_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the model without penalty and the tuned one from the written cleaned table, and test both.
+
+    The table is checked first: if a row breaks a guarantee of the cleaning job, nothing is trained
+    (CleanedTableInvalid). Both models are tested on the same rows. The tuned model is saved and replaces
+    an earlier one. One row per model: its setting, n_test, tp, fp, tn, fn, f1 and auc; without test rows
+    f1 and auc are NULL.
+    """
+    cleaned = with_row_key(written_campaigns(spark, folder))
+    require_valid(cleaned)
+    train, test = train_test_split(cleaned, LABEL, TRAIN_FRACTIONS, SEED, ROW_KEY, CLEAN_COLUMNS)
+    _, best, tuned, baseline = tune_campaign_model(train, with_baseline=True)
+    save_model(tuned, job_folder(spark, "campaign_model_results", folder) + "/model")
+    test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = []
+    for name, model, reg_param, cap in (("baseline", baseline, 0.0, VOCABULARY_SIZE),
+                                        ("tuned", tuned, best["reg_param"], best["vocab_size"])):
+        found = evaluate(model.transform(test), LABEL).first()
+        n = int(found["n"] or 0) if found else 0
+        counts = [int(found[c] or 0) if n else 0 for c in ("tp", "fp", "tn", "fn")]
+        rows.append((name, reg_param, cap, n, *counts, *(found[c] if n else None for c in ("f1", "auc"))))
+    test.unpersist()
+    return spark.createDataFrame(
+        rows, "model string, reg_param double, vocab_size int, n_test long, tp long, fp long, tn long, fn long, f1 double, auc double")
+
+
 def saved_campaign_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The tuned model for `folder`, tuning and saving it first when none is saved yet."""
     path = model_path(spark, folder)
@@ -205,14 +241,20 @@ def fit_campaign_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, slot int, coefficient double")
 
 
-def feature_names(model: PipelineModel) -> list[str]:
-    """Names of the assembled feature slots: terms, numeric columns, then category values."""
-    vocab = stage_of(model, CountVectorizerModel).vocabulary
+def named_features(model: PipelineModel) -> list[tuple[str, str]]:
+    """(source column, feature) of each assembled slot: terms, numeric columns, then category values."""
+    named = [("text", term) for term in stage_of(model, CountVectorizerModel).vocabulary]
+    named += [(name, name) for name in NUMERIC_FEATURES]
     indexers = [s for s in model.stages if isinstance(s, StringIndexerModel)]
-    names = [f"term={t}" for t in vocab] + list(NUMERIC_FEATURES)
-    for (col, _), idx in zip(CATEGORIES, indexers):
-        names += [f"{col}={label}" for label in idx.labels[:-1]]
-    return names
+    for (column, _), indexer in zip(CATEGORIES, indexers):
+        named += [(column, label) for label in indexer.labels[:-1]]
+    return named
+
+
+def feature_names(model: PipelineModel) -> list[str]:
+    """One name for each assembled slot, such as ``term=music``, ``goal`` or ``country2=US``."""
+    return [feature if source in NUMERIC_FEATURES else f"{'term' if source == 'text' else source}={feature}"
+            for source, feature in named_features(model)]
 
 
 def fit_penalized_null_model(spark: SparkSession, folder: str, reg_param: float = 1.0) -> DataFrame:

@@ -23,8 +23,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_table_with_row_key(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table `name` plus a stable 64-bit row key in column ``_row_key``.
+def with_row_key(table: DataFrame) -> DataFrame:
+    """Add a stable 64-bit row key in column ``_row_key`` to a table just read from Parquet.
 
     The key hashes the file's name and size and the row's position inside the file,
     all taken from Parquet's hidden ``_metadata`` columns. It does not depend on how
@@ -33,10 +33,14 @@ def read_table_with_row_key(spark: SparkSession, folder: str, name: str) -> Data
     size. Identical copies of a row get different keys, so each copy is drawn
     independently.
     """
-    df = spark.read.parquet(table_path(folder, name))
     meta = F.col("_metadata")
     key = F.xxhash64(meta["file_name"], meta["file_size"], meta["row_index"])
-    return df.select("*", key.alias(ROW_KEY))
+    return table.select("*", key.alias(ROW_KEY))
+
+
+def read_table_with_row_key(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table `name` with the key that :func:`with_row_key` adds."""
+    return with_row_key(read_table(spark, folder, name))
 
 
 def stream_path(folder: str, name: str) -> str:
