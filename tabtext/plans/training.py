@@ -22,9 +22,11 @@ from pyspark.ml.feature import CountVectorizerModel, OneHotEncoderModel, StringI
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabtext.functions import epoch_date
 from tabtext.operators.features import assembler, category_stages, text_stages, vector_entries
 from tabtext.operators.metrics import predicted_class
 from tabtext.operators.modeling import (
+    PENALTIES,
     choose_best,
     evaluate,
     featurize,
@@ -37,7 +39,7 @@ from tabtext.operators.modeling import (
     with_p1,
 )
 from tabtext.operators.sampling import holdout_split, spread, stratified_sample, train_test_split
-from tabtext.plans.campaign_frames import CLEAN_COLUMNS, LABEL, clean_campaigns_frame
+from tabtext.plans.campaign_frames import CLEAN_COLUMNS, LABEL, clean_campaigns_frame, clean_parsed, parse_campaigns
 from tabtext.plans.cleaning import require_valid, written_campaigns
 from tabtext.sources.files import load_model, model_exists, save_model, write_parquet
 from tabtext.sources.tables import ROW_KEY, job_folder, read_table, read_table_with_row_key, with_row_key
@@ -188,6 +190,37 @@ def campaign_model_results(spark: SparkSession, folder: str) -> DataFrame:
         rows, "model string, reg_param double, vocab_size int, n_test long, tp long, fp long, tn long, fn long, f1 double, auc double")
 
 
+def backtest_campaign_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Test the model on each launch year's campaigns after training it on all earlier launches.
+
+    Every feature stage is fitted anew on the earlier years, so later launches can't leak into a result.
+    One row per year that keeps both train and test rows: test_year, n_train, n_test, tp, fp, tn, fn, f1 and
+    auc (NULL if test lacks a class). Rows without a launch time, without a country, or with a country or
+    currency that no train row has, are left out.
+    """
+    parsed = parse_campaigns(read_table(spark, folder, "campaigns"))
+    launched = parsed.withColumn("launch_year", F.year(epoch_date("launched_at"))).where("launch_year is not null")
+    cleaned = clean_parsed(launched).where("country2 is not null").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = []
+    try:
+        years = [r["launch_year"] for r in cleaned.select("launch_year").distinct().orderBy("launch_year").collect()]
+        for year in years[1:]:
+            train, test = cleaned.where(F.col("launch_year") < year), cleaned.where(F.col("launch_year") == year)
+            # A category with one value tells nothing, and can't be encoded.
+            values = train.agg(*[F.count_distinct(c).alias(name) for c, name in CATEGORIES]).first()
+            encoded = [name for _, name in CATEGORIES if values[name] > 1]
+            stages = [*text_stages("text", VOCABULARY_SIZE), *category_stages(CATEGORIES, encoded=encoded),
+                      assembler([*FEATURE_ORDER[:-len(CATEGORIES)], *[f"CAT_{name}" for name in encoded]])]
+            model, n_train = _fit(stages, logistic_regression(LABEL, reg_param=PENALTIES[0]), train)
+            found = evaluate(model.transform(test), LABEL).first()
+            if found and found["n"]:
+                rows.append((year, n_train, *(found[c] for c in ("n", "tp", "fp", "tn", "fn", "f1", "auc"))))
+    finally:
+        cleaned.unpersist()
+    return spark.createDataFrame(
+        rows, "test_year int, n_train long, n_test long, tp long, fp long, tn long, fn long, f1 double, auc double")
+
+
 def saved_campaign_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The tuned model for `folder`, tuning and saving it first when none is saved yet."""
     path = model_path(spark, folder)

@@ -92,3 +92,15 @@ def test_months_are_utc_in_any_time_zone(spark, small):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r[:4] for r in found[0]] == [r[:4] for r in found[1]]
+
+
+def test_later_launches_do_not_change_a_year(spark, small, scratch):
+    source = spark.read.parquet(small + "/campaigns.parquet")
+    source.where("launched_at is null or launched_at < '1420070400'").write.parquet(scratch + "/campaigns.parquet")
+    every = {r.test_year: r for r in training.backtest_campaign_model(spark, small).collect()}
+    until_2014 = {r.test_year: r for r in training.backtest_campaign_model(spark, scratch).collect()}
+    assert max(until_2014) == 2014 < max(every)
+    for year, row in until_2014.items():
+        same = every[year]
+        assert (row.n_train, row.n_test) == (same.n_train, same.n_test) and row.tp + row.fp + row.tn + row.fn == row.n_test
+        assert row.auc == pytest.approx(same.auc, abs=0.02) if row.auc is not None else same.auc is None
