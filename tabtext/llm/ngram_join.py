@@ -230,12 +230,12 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     row, column = row[shared], number[column[shared]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    overlaps = np.zeros((len(sets), len(sets)), np.float32)
+    overlaps = np.zeros((len(sets), len(sets)), np.int64)
     for start in range(0, int((counts > 1).sum()), COLUMNS):
         low, high = np.searchsorted(column, [start, start + COLUMNS])
         block = np.zeros((len(sets), COLUMNS if len(sets) > 8 else min(COLUMNS, column[high - 1] + 1 - start)), np.float32)
         block[row[low:high], column[low:high] - start] = 1
-        overlaps += block @ block.T
+        overlaps += (block @ block.T).astype(np.int64)  # at most COLUMNS, so exact
     links = overlaps * (100 + percent) >= percent * np.add.outer(sizes, sizes)
     left = np.ones(len(sets), bool)
     for root in range(len(sets)):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tabtext.llm.rows import packed, read, unpacked
+from tabtext.llm.rows import packed, read, settled, unpacked
 
 ASSIGNMENT = (r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 #: Kind, pattern, the group whose length counts, and its least length, in the order of equal starts.
@@ -18,6 +18,7 @@ HINTS = {"assign": "(?i)(?:passw|secret|token|api_?key)", "access": "AKIA[A-Z0-9
 
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+SPANS = "array<struct<start:int,end:int>>"
 #: Character classes, narrowest first, with the bits per character from which a window is suspicious.
 #: Letters in mixed case have a capital that fewer than two small ones follow; else they are joined words.
 CLASSES = (("[0-9]+", 9.0), ("[0-9a-fA-F]+", 3.3), ("(?=.*[0-9])[A-Z0-9]+", 3.6), ("(?=.*[0-9])[a-z0-9]+", 3.4),
@@ -29,6 +30,8 @@ ALLOWED = (r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|sha1-([0-9a-f]{40}|[a
            r"|sha256-([0-9a-f]{64}|[a-z0-9+/]{43}=)|sha512-([0-9a-f]{128}|[a-z0-9+/]{86}==)")
 #: Words that mark a made-up value, if they stand alone between separators. Windows don't reach across them.
 PLACEHOLDER = "(?i)(?<![a-z0-9])(?:example|sample|placeholder|test|x{4,})(?![a-z0-9])"
+#: Parts of paths and names: numbers, joined words such as FileSystem2 and IMG20190812, and very short parts.
+PLAIN = r"(?<![A-Za-z0-9])(?:[0-9]++|(?:[A-Z]*+[a-z]{2,}+)*+[A-Z]*+[0-9]{0,8}+|[A-Za-z0-9]{1,3})(?![A-Za-z0-9])"
 
 
 def matches(text: Column, pattern: str, group: int, least: int) -> Column:
@@ -42,7 +45,7 @@ def matches(text: Column, pattern: str, group: int, least: int) -> Column:
     sizes = F.zip_with(F.slice(between, 1, F.size(whole)), F.arrays_zip(whole.alias("whole"), counted.alias("counted")),
                        lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m["whole"]).alias("size"),
                                                (F.length(m["counted"]) >= least).alias("kept")))
-    none = F.array().cast("array<struct<start:int,end:int>>")
+    none = F.array().cast(SPANS)
     return F.aggregate(
         sizes, F.struct(F.lit(0).alias("at"), none.alias("spans")),
         lambda state, m: F.struct(
@@ -93,14 +96,18 @@ def highest_entropy(candidate: Column) -> Column:
 
 
 def suspicious(candidate: Column) -> Column:
-    """Whether some window of a string, between placeholder words, is too random for its character class."""
+    """Whether some window of a string, between placeholder words, is too random for its character class.
+
+    It must be so without the string's plain parts too: joined words and numbers, as in paths, look random together.
+    """
     def random(stretch):
         limit = F.lit(None).cast("double")
         for pattern, bits in reversed(CLASSES):
             limit = F.when(stretch.rlike(f"^(?:{pattern})$"), F.lit(bits)).otherwise(limit)
         return F.when((F.length(stretch) < WINDOW) | limit.isNull(), False).otherwise(highest_entropy(stretch) >= limit)
 
-    return F.exists(F.split(candidate, PLACEHOLDER), random)
+    bare = lambda stretch: F.regexp_replace(stretch, f"{PLAIN}|[+/_=-]", "")
+    return F.exists(F.split(candidate, PLACEHOLDER), lambda stretch: F.forall(F.array(stretch, bare(stretch)), random))
 
 
 def with_random(df: DataFrame) -> DataFrame:
@@ -108,13 +115,16 @@ def with_random(df: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     cut = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
     found = lambda pattern: F.when(text.rlike(pattern), matches(text, pattern, 0, WINDOW)).otherwise(
-        F.array().cast("array<struct<start:int,end:int>>"))
-    around = lambda s, w: (w["start"] <= s["start"]) & (s["end"] <= w["end"])
-    df = df.withColumn("strings", F.filter(found(CANDIDATE), lambda s: ~cut(s).rlike(f"^(?:{ALLOWED})$")))
-    df = df.withColumn("random", F.filter("strings", lambda s: suspicious(cut(s))))
-    df = df.withColumn("others", F.array_except("strings", "random"))
-    parts = F.filter(found(PART), lambda s: F.exists("others", lambda w: around(s, w) & (w != s)) & suspicious(cut(s)))
-    return df.withColumn("random", F.concat("random", parts)).drop("strings", "others")
+        F.array().cast(SPANS))
+    # Each string is judged once; the sets of spans below are then only compared by their positions.
+    judged = F.transform(found(CANDIDATE), lambda s: s.withField("random", ~cut(s).rlike(f"^(?:{ALLOWED})$") & suspicious(cut(s))))
+    df = df.withColumn("strings", settled(judged))
+    others = F.filter("strings", lambda s: ~s["random"] & cut(s).rlike("[+/_=-]") & ~cut(s).rlike(f"^(?:{ALLOWED})$"))
+    df = df.withColumn("others", settled(others))
+    inside = lambda s: F.exists("others", lambda w: (w["start"] <= s["start"]) & (s["end"] <= w["end"]))
+    parts = F.when(F.size("others") > 0, F.filter(found(PART), lambda s: inside(s) & suspicious(cut(s))))
+    whole = F.transform(F.filter("strings", lambda s: s["random"]), lambda s: s.dropFields("random"))
+    return df.withColumn("random", settled(F.concat(whole, F.coalesce(parts, F.array().cast(SPANS))))).drop("strings", "others")
 
 
 def with_spans(df: DataFrame) -> DataFrame:
@@ -123,12 +133,16 @@ def with_spans(df: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
     found = [F.when(text.rlike(HINTS[kind]), tagged(matches(text, pattern, group, least), order, kind)).otherwise(none)
              for order, (kind, pattern, group, least) in enumerate(FORMATS)]
-    df = with_random(df.withColumn("base", F.array_sort(F.concat(*found))))
+    df = with_random(df.withColumn("base", settled(F.array_sort(F.concat(*found)))))
     # How far the known formats, in the order of their starts, cover a string without a gap.
     covered = lambda s: F.aggregate("base", s["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(
         at, b["end"])).otherwise(at)) >= s["end"]
-    more = F.filter("random", lambda s: ~covered(s))
-    return df.withColumn("spans", F.array_sort(F.concat("base", tagged(more, len(FORMATS), "entropy")))).drop("random")
+    # Most random strings that are known at all are known exactly: sets of integers are fast to compare.
+    number = lambda s: F.shiftleft(s["start"].cast("long"), 32).bitwiseOR(s["end"].cast("long"))
+    new = F.array_except(F.transform("random", number), F.transform("base", number))
+    more = F.filter(F.transform(new, lambda n: F.struct(
+        F.shiftright(n, 32).cast("int").alias("start"), n.bitwiseAND(0xFFFFFFFF).cast("int").alias("end"))), lambda s: ~covered(s))
+    return df.withColumn("spans", settled(F.array_sort(F.concat("base", tagged(more, len(FORMATS), "entropy"))))).drop("random")
 
 
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
