@@ -10,6 +10,8 @@ then repaired by itself.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -21,6 +23,8 @@ ROLES = ("start", "system", "user", "assistant")
 FOLLOWS = {0: (1, 2), 1: (2,), 2: (3,), 3: (2,)}
 MERGE, INSERT, RELABEL, NAME_UNKNOWN = 1, 2, 3, 1
 ALIASES = {"human": "user", "bot": "assistant", "gpt": "assistant", "model": "assistant"}
+#: What starts and ends a turn. A text that holds such a mark gets a blank into it, so that it can't open a turn.
+MARK = re.compile(r"<\|(?=(?:system|user|assistant|end)\|>)")
 PART_TURNS = 1000
 NEVER = 10 ** 9
 
@@ -97,7 +101,7 @@ def repaired(roles: list[str | None], texts: list[str | None], first: int, last:
             out += [opened(inserted, before), opened(after, inserted)]
         else:
             out.append(opened(after, before))
-        out.append(text or "")
+        out.append(MARK.sub("< |", text or ""))
     return cost, actions, "".join(out) + ("<|end|>\n" if ends else "")
 
 

@@ -13,6 +13,8 @@ from tabtext.llm.rows import (
     count_of, packed, read, settled, shifted_pairs, unpacked, white_space_words, with_window_hashes)
 
 SYMBOLS = "[#*$%&|<>]"
+#: Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]"
 
 #: Rule names in the order of their bits. A rule fails where its condition on the measurements holds.
 RULES = {
@@ -22,17 +24,25 @@ RULES = {
     "repeated_lines": lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"],
     "exclamations": lambda m: 5 * m["n_exclamations"] > m["n_words"],
     "long_words": lambda m: m["word_chars"] > 25 * m["n_words"],
+    # The same four for all scripts: in those without spaces, two characters count as a word.
+    "little_text": lambda m: 2 * m["n_words"] + m["n_unspaced"] < 100,
+    "symbols_in_text": lambda m: 20 * m["n_symbols"] > 2 * m["n_words"] + m["n_unspaced"],
+    "exclamations_in_text": lambda m: 10 * m["n_exclamations"] > 2 * m["n_words"] + m["n_unspaced"],
+    "long_spaced_words": lambda m: m["word_chars"] - m["n_unspaced"] > 25 * m["n_words"],
 }
 
 #: The rules of each policy version. Published versions stay as they are; a change is a new version.
 POLICIES = {
     "base": ("few_words", "repeated_phrases"),
     "2025-1": ("few_words", "repeated_phrases", "symbols", "repeated_lines", "exclamations"),
-    "2025-2": tuple(RULES),
+    "2025-2": ("few_words", "repeated_phrases", "symbols", "repeated_lines", "exclamations", "long_words"),
+    "2026-1": ("little_text", "repeated_phrases", "symbols_in_text", "repeated_lines", "exclamations_in_text",
+               "long_spaced_words"),
 }
-CURRENT_POLICY = "2025-2"
+CURRENT_POLICY = "2026-1"
 
-MEASUREMENTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_exclamations")
+MEASUREMENTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_exclamations",
+                "n_unspaced")
 
 
 def policy_mask(policy: str) -> int:
@@ -89,9 +99,10 @@ def measured(df: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     words = df.select(
         *df.columns, white_space_words(F.col("text")).alias("words"), lines.alias("lines"),
-        count_of(text, SYMBOLS).alias("n_symbols"), count_of(text, "!").alias("n_exclamations"))
+        count_of(text, SYMBOLS).alias("n_symbols"), count_of(text, "!").alias("n_exclamations"),
+        F.when(F.octet_length(text) > F.length(text), count_of(text, UNSPACED)).otherwise(0).alias("n_unspaced"))
     counted = words.select(
-        *df.columns, "n_symbols", "n_exclamations",
+        *df.columns, "n_symbols", "n_exclamations", "n_unspaced",
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("words").cast("long").alias("n_words"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
         F.size("lines").cast("long").alias("n_lines"),
@@ -134,8 +145,8 @@ def ablation(rules_ledger: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every document by the current policy, with the measurements behind the verdict."""
+    """Judge every document by the base rules and the current policy, with the measurements behind the verdict."""
     base_failed = ~passes(F.col("failures"), "base")
     return ledger(read(spark, folder, "documents")).select(
-        "doc_id", *MEASUREMENTS[:5], base_failed.alias("base_failed"), passes(F.col("failures")).alias("kept"),
+        "doc_id", *MEASUREMENTS[:5], base_failed.alias("base_failed"), (~base_failed & passes(F.col("failures"))).alias("kept"),
         *MEASUREMENTS[5:], "failures")
