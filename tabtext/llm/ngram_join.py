@@ -4,7 +4,7 @@
 2. Two similar sets differ in few n-grams, by a bound that follows from their sizes. The n-grams are
    dealt into more parts than that, so similar sets agree on several whole parts. Sets that share the
    hashes of enough parts belong to one family; documents that only quote the same passage share fewer.
-3. In each family, cut into blocks of bounded size, the document by n-gram incidence matrix is
+3. In each block of a family, which has a bounded size, the document by n-gram incidence matrix is
    multiplied by its transpose. The products are the overlaps; pairs below the bound that their
    sizes set are dropped, and the others are linked.
 """
@@ -27,6 +27,8 @@ BASE = 0x9E3779B97F4A7C15
 PIECE = 1 << 20
 #: A block of a family holds about so many n-grams and documents.
 BLOCK_NGRAMS, BLOCK_DOCUMENTS = 2_000_000, 2_000
+#: About so many sets of a family are compared with all its others.
+SHARED_SETS = 20
 COLUMNS = 4096
 #: Tables of up to so many rows, of 40 bytes at most, are broadcast.
 BROADCAST_ROWS = 1_000_000
@@ -249,25 +251,10 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
             yield from ((int(numbers[i]), int(numbers[root])) for i in np.flatnonzero(reached) if i != root)
 
 
-def family_links(documents: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between the sets of each family; `members` has doc_id, set_id, n_shingles and family.
-
-    Texts move only once it is known into how many blocks their family is cut.
-    """
-    totals = members.groupBy("family").agg(F.count("*").alias("sets"), F.greatest(
-        F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"))
-    placed = stored(members.join(totals.where("sets > 1"), "family").select(
-        "doc_id", "set_id", "family", "blocks"), "blocks")
-    own = F.pmod("set_id", F.col("blocks"))
-    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = documents.join(small_or_whole(placed), "doc_id").select(
-        "family", "set_id", "text", own.alias("own"), others.alias("other"))
-    task = dealt.select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "text")
-    keys = ["family", "i", "j"]
-
+def block_links(documents: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between the sets that share a task; `placed` has doc_id, set_id and an array `tasks` of numbers."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(
-            zip(*[batch[k].to_pylist() for k in keys]), batch["set_id"].to_pylist(), batch["text"]))
+        rows = (row for batch in batches for row in zip(batch["task"].to_pylist(), batch["set_id"].to_pylist(), batch["text"]))
         for _, group in groupby(rows, lambda row: row[0]):
             sets = {}
             for _, set_id, text in group:
@@ -280,7 +267,52 @@ def family_links(documents: DataFrame, members: DataFrame, width: int, percent:
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
-    return task.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(links, "a long, b long")
+    dealt = documents.join(small_or_whole(placed), "doc_id").select(F.explode("tasks").alias("task"), "set_id", "text")
+    return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(links, "a long, b long")
+
+
+def in_blocks(members: DataFrame, group: list[str]) -> DataFrame:
+    """Add `blocks`, into how many blocks of bounded size each group is cut, and `block`, a set's own one."""
+    totals = members.groupBy(*group).agg(F.count("*").alias("sets"), F.greatest(
+        F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"))
+    return members.join(totals, group).withColumn("block", F.pmod("set_id", F.col("blocks")))
+
+
+def family_links(documents: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the similar sets of each family; `members` has doc_id, set_id, n_shingles and family.
+
+    Most sets of a large family are near copies of each other. So each set is first compared within its
+    own block and with a few sets of the family that go to all its blocks. That joins most of the family
+    into one group, its main one. Pairs within that group need no comparison any more. The other sets
+    are compared with all sets outside their block, so no link between groups is missed, and the texts
+    that move grow with the family and not with its square, unless it has many groups.
+    """
+    task = lambda *parts: F.xxhash64("family", *parts)
+    blocks = stored(in_blocks(members, ["family"]).where("sets > 1"), "blocks")
+    everywhere = F.pmod(F.xxhash64("set_id"), F.col("sets")) < SHARED_SETS
+    every_block = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: task(i))
+    first = stored(block_links(documents, blocks.select("doc_id", "set_id", F.when(everywhere, every_block).otherwise(
+        F.array(task("block"))).alias("tasks")), width, percent), "block-links")
+    large = blocks.where("blocks > 1").select("doc_id", "set_id", "n_shingles", "family")
+    if large.isEmpty():
+        return first
+
+    groups = connected(first.join(large, first["a"] == large["set_id"], "left_semi"))
+    grouped = stored(large.join(groups, large["set_id"] == groups["node"], "left").select(
+        *large.columns, F.coalesce("component", "set_id").alias("group")), "groups")
+    main = grouped.groupBy("family", "group").count().groupBy("family").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
+    parts = stored(in_blocks(grouped.join(main, "family").withColumn("outside", F.col("group") != F.col("main")), [
+        "family", "outside"]), "parts")
+    others = parts.where("outside").groupBy("family").agg(F.max("blocks").alias("other_blocks"))
+    # Every block of sets outside the main group meets every block of the family, those of its own kind once.
+    numbers = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    meetings = F.transform(numbers("other_blocks"), lambda i: F.when(F.col("outside"), task(
+        F.lit(True), F.least(i, F.col("block")), F.greatest(i, F.col("block")))).otherwise(task(F.lit(False), i, F.col("block"))))
+    placed = stored(parts.join(others, "family").join(
+        parts.where("not outside").groupBy("family").agg(F.max("blocks").alias("main_blocks")), "family").select(
+        "doc_id", "set_id", F.when(F.col("outside"), F.concat(meetings, F.transform(
+            numbers("main_blocks"), lambda j: task(F.lit(False), F.col("block"), j)))).otherwise(meetings).alias("tasks")), "meetings")
+    return first.unionByName(block_links(documents, placed, width, percent))
 
 
 def small_or_whole(df: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tabtext.llm.rows import packed, read, settled, unpacked
@@ -16,6 +18,11 @@ FORMATS = (
 #: A quick test for each format: a text that fails it has no match that is long enough.
 HINTS = {"assign": "(?i)(?:passw|secret|token|api_?key)", "access": "AKIA[A-Z0-9]{16}", "hex": "[0-9a-f]{24}"}
 
+#: Characters that no secret holds, and single spaces that aren't beside the sign of an assignment.
+CUT = r"(?:[^A-Za-z0-9+/_.=:\"'\x20-]|(?<![:=\x20])\x20(?![:=\x20]))"
+#: Pieces of a text: each ends at the first place to cut after so many characters.
+PIECES = rf"(?s).{{2000,}}?(?:{CUT}|\z)|.+\z"
+
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 SPANS = "array<struct<start:int,end:int>>"
@@ -110,46 +117,60 @@ def suspicious(candidate: Column) -> Column:
     return F.exists(F.split(candidate, PLACEHOLDER), lambda stretch: F.forall(F.array(stretch, bare(stretch)), random))
 
 
-def with_random(df: DataFrame) -> DataFrame:
-    """Add `random`, the (start, end) of high-entropy strings in `text`: whole ones with their separators, or else parts."""
-    text = F.coalesce("text", F.lit(""))
-    cut = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
-    found = lambda pattern: F.when(text.rlike(pattern), matches(text, pattern, 0, WINDOW)).otherwise(
+def with_field(df: DataFrame, name: str, value: Callable[[Column], Column]) -> DataFrame:
+    """Add a field to each struct of the array `pieces`, computed from its other fields."""
+    known = df.schema["pieces"].dataType.elementType.names
+    return df.withColumn("pieces", settled(F.transform("pieces", lambda p: F.struct(
+        *[p[n].alias(n) for n in known], value(p).alias(name)))))
+
+
+def with_secrets(df: DataFrame) -> DataFrame:
+    """Add `pieces`, the text in `text` cut where no secret can be: structs with the piece's `text`, its secrets
+    of known formats, `base`, and all of them, `spans`, both arrays of (start, order, end, kind).
+
+    Finding a character by its number takes a walk from the start of its string, so the work for a
+    long text with many secrets stays in proportion to its length only if each is looked up in a short piece.
+    """
+    cut = lambda p, s: F.substring(p["text"], s["start"] + 1, s["end"] - s["start"])
+    allowed = lambda p, s: cut(p, s).rlike(f"^(?:{ALLOWED})$")
+    strings = lambda p, pattern: F.when(p["text"].rlike(pattern), matches(p["text"], pattern, 0, WINDOW)).otherwise(
         F.array().cast(SPANS))
-    # Each string is judged once; the sets of spans below are then only compared by their positions.
-    judged = F.transform(found(CANDIDATE), lambda s: s.withField("random", ~cut(s).rlike(f"^(?:{ALLOWED})$") & suspicious(cut(s))))
-    df = df.withColumn("strings", settled(judged))
-    others = F.filter("strings", lambda s: ~s["random"] & cut(s).rlike("[+/_=-]") & ~cut(s).rlike(f"^(?:{ALLOWED})$"))
-    df = df.withColumn("others", settled(others))
-    inside = lambda s: F.exists("others", lambda w: (w["start"] <= s["start"]) & (s["end"] <= w["end"]))
-    parts = F.when(F.size("others") > 0, F.filter(found(PART), lambda s: inside(s) & suspicious(cut(s))))
-    whole = F.transform(F.filter("strings", lambda s: s["random"]), lambda s: s.dropFields("random"))
-    return df.withColumn("random", settled(F.concat(whole, F.coalesce(parts, F.array().cast(SPANS))))).drop("strings", "others")
-
-
-def with_spans(df: DataFrame) -> DataFrame:
-    """Add `base` and `spans`, arrays of (start, order, end, kind), to a table whose text is in `text`."""
-    text = F.coalesce("text", F.lit(""))
+    pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PIECES), F.lit(0))
+    df = df.withColumn("pieces", settled(F.transform(pieces, lambda text: F.struct(text.alias("text")))))
+
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-    found = [F.when(text.rlike(HINTS[kind]), tagged(matches(text, pattern, group, least), order, kind)).otherwise(none)
-             for order, (kind, pattern, group, least) in enumerate(FORMATS)]
-    df = with_random(df.withColumn("base", settled(F.array_sort(F.concat(*found)))))
+    df = with_field(df, "base", lambda p: F.array_sort(F.concat(*[
+        F.when(p["text"].rlike(HINTS[kind]), tagged(matches(p["text"], pattern, group, least), order, kind)).otherwise(none)
+        for order, (kind, pattern, group, least) in enumerate(FORMATS)])))
     # How far the known formats, in the order of their starts, cover a string without a gap.
-    covered = lambda s: F.aggregate("base", s["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(
+    covered = lambda p, s: F.aggregate(p["base"], s["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(
         at, b["end"])).otherwise(at)) >= s["end"]
-    # Most random strings that are known at all are known exactly: sets of integers are fast to compare.
-    number = lambda s: F.shiftleft(s["start"].cast("long"), 32).bitwiseOR(s["end"].cast("long"))
-    new = F.array_except(F.transform("random", number), F.transform("base", number))
-    more = F.filter(F.transform(new, lambda n: F.struct(
-        F.shiftright(n, 32).cast("int").alias("start"), n.bitwiseAND(0xFFFFFFFF).cast("int").alias("end"))), lambda s: ~covered(s))
-    return df.withColumn("spans", settled(F.array_sort(F.concat("base", tagged(more, len(FORMATS), "entropy"))))).drop("random")
+    # Whole strings with their separators come first. Each is judged once, unless known formats cover it.
+    df = with_field(df, "strings", lambda p: F.transform(F.filter(strings(p, CANDIDATE), lambda s: ~covered(p, s)), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), (~allowed(p, s) & suspicious(cut(p, s))).alias("random"))))
+    df = with_field(df, "others", lambda p: F.filter(
+        p["strings"], lambda s: ~s["random"] & cut(p, s).rlike("[+/_=-]") & ~allowed(p, s)))
+    df = with_field(df, "parts", lambda p: F.when(F.size(p["others"]) > 0, F.filter(strings(p, PART), lambda s: F.exists(
+        p["others"], lambda w: (w["start"] <= s["start"]) & (s["end"] <= w["end"])) & ~covered(p, s) & suspicious(cut(p, s)))).otherwise(
+        F.array().cast(SPANS)))
+    whole = lambda p: F.transform(F.filter(p["strings"], lambda s: s["random"]), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end")))
+    return with_field(df, "spans", lambda p: F.array_sort(F.concat(
+        p["base"], tagged(F.concat(whole(p), p["parts"]), len(FORMATS), "entropy"))))
 
 
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document with its secrets: `base` has those of known formats, `spans` also the
     high-entropy strings that those don't cover in full. A null text is empty; repeated rows stay; nothing is shuffled."""
-    df = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    return with_spans(df).drop("text")
+    df = with_secrets(documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")))
+    starts = F.aggregate("pieces", F.array(F.lit(0)), lambda starts, piece: F.concat(
+        starts, F.array(F.element_at(starts, -1) + F.length(piece["text"]))), lambda starts: F.slice(starts, 1, F.size(starts) - 1))
+    df = df.withColumn("starts", settled(F.when(F.exists("pieces", lambda p: F.size(p["spans"]) > 0), starts)))
+    placed = lambda name: F.flatten(F.zip_with("pieces", "starts", lambda p, at: F.transform(p[name], lambda s: F.struct(
+        (s["start"] + at).alias("start"), s["order"].alias("order"), (s["end"] + at).alias("end"), s["kind"].alias("kind")))))
+    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+    return df.select("doc_id", *[settled(F.when(F.col("starts").isNull(), none).otherwise(placed(name))).alias(name)
+                                 for name in ("base", "spans")])
 
 
 def mask_secrets(documents: DataFrame, text_column: str = "text", length_column: str | None = None,
@@ -158,18 +179,22 @@ def mask_secrets(documents: DataFrame, text_column: str = "text", length_column:
 
     Overlapping secrets get one mask. Texts without secrets, null ones included, stay as they are.
     """
-    df = with_spans(packed(documents).withColumn("text", F.col("row").getField(text_column)))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    text = F.col("text")
-    masked = F.aggregate("spans", start, lambda state, s: F.struct(
-        F.when(s["start"] < state["at"], state["text"]).otherwise(F.concat(
-            state["text"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))).alias("text"),
-        F.greatest(state["at"], s["end"]).alias("at")),
-        lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text))))
-    df = df.withColumn("masked", F.when(F.size("spans") > 0, masked).otherwise(text))
+    df = with_secrets(packed(documents).withColumn("text", F.col("row").getField(text_column)))
+
+    def masked(piece):
+        text, start = piece["text"], F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+        return F.when(F.size(piece["spans"]) == 0, text).otherwise(F.aggregate(piece["spans"], start, lambda state, s: F.struct(
+            F.when(s["start"] < state["at"], state["text"]).otherwise(F.concat(
+                state["text"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))).alias("text"),
+            F.greatest(state["at"], s["end"]).alias("at")),
+            lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))))
+
+    df = df.withColumn("secret", settled(F.exists("pieces", lambda p: F.size(p["spans"]) > 0)))
+    df = df.withColumn("masked", F.when(F.col("secret"), F.array_join(F.transform("pieces", masked), "")).otherwise(
+        F.col("text")))
     renewed = {text_column: F.col("masked")}
     if length_column:
-        renewed[length_column] = F.when(F.size("spans") > 0, F.length("masked").cast("long")).otherwise(
+        renewed[length_column] = F.when(F.col("secret"), F.length("masked").cast("long")).otherwise(
             F.col("row").getField(length_column))
     return unpacked(df, **renewed)
 

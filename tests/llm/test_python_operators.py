@@ -37,8 +37,10 @@ def test_similar_sets_share_the_keys_that_the_bound_promises(percent):
         assert len(np.intersect1d(a, b)) >= max(least_a, least_b)
 
 
-@pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
-def test_ngram_join_misses_no_link(spark, width, percent):
+@pytest.mark.parametrize("width,percent,block", [(3, 90, 2000), (5, 80, 2000), (3, 90, 5), (5, 80, 7)])
+def test_ngram_join_misses_no_link(spark, monkeypatch, width, percent, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(ngram_join, "SHARED_SETS", 2)
     rng = random.Random(width)
     texts = [None, "", " ", "A b", "a  B", "one"]
     for n in (8, 40, 400):
